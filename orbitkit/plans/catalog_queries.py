@@ -14,6 +14,7 @@ from orbitkit.operators import catalog as C
 from orbitkit.operators import frames as FR
 from orbitkit.operators import propagation as PR
 from orbitkit.operators import proximity as P
+from orbitkit.session import store_table
 from orbitkit.sources.tables import read_table
 
 DAY_START = "2024-01-01T00:00:00Z"
@@ -89,8 +90,12 @@ def ephemeris_of(spark: SparkSession, cat: DataFrame, start: str, step_sec: int,
 
 
 def ephemeris(spark: SparkSession, data_dir: str, start: str = DAY_START, step_sec: int = 3600, hours: float = 24) -> DataFrame:
-    """Earth-fixed position and speed of every current object on an hourly grid over one day."""
-    return ephemeris_of(spark, catalog(spark, data_dir), start, step_sec, hours)
+    """Earth-fixed position and speed of every current object on an hourly grid over one day.
+
+    The ephemeris is stored as a Parquet table in the shared folder, so the
+    pair jobs built on it propagate once and join stored rows.
+    """
+    return store_table(ephemeris_of(spark, catalog(spark, data_dir), start, step_sec, hours), "ephemeris")
 
 
 def decayed_objects(spark: SparkSession, data_dir: str, start: str = DAY_START, step_sec: int = 3600, hours: float = 24) -> DataFrame:
@@ -132,8 +137,8 @@ def time_of_closest_approach(
     start: str = DAY_START, step_sec: int = 3600, hours: float = 24,
 ) -> DataFrame:
     """Refine each close sample to the instant of least distance within one step either side."""
-    cat = catalog(spark, data_dir)
-    e = ephemeris_of(spark, cat, start, step_sec, hours)
+    cat = store_table(catalog(spark, data_dir), "catalog")
+    e = store_table(ephemeris_of(spark, cat, start, step_sec, hours), "ephemeris")
     c = P.close_passes(e, ["seq_no"], max_km, with_names=False).select("seq_no", "ts", "sat_a", "sat_b", F.col("distance_km").alias("sample_km"))
     elems = cat.select("sat_no", *PR.ELEMENT_INPUTS)
     a = elems.select(*[F.col(c).alias(("a_" + c) if c != "sat_no" else "sat_a") for c in elems.columns])

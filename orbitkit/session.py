@@ -60,3 +60,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run's output."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "orbitkit", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def store_table(df, purpose: str):
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Used to cut lineage before a DataFrame is read more than once (for
+    example both sides of a self-join over a propagated ephemeris): the
+    expensive plan runs once, and a lost executor re-reads files instead
+    of recomputing.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
