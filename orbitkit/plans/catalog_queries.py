@@ -207,3 +207,111 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for m in months:
         upsert_catalog(sets.where(month == F.lit(m)), root)
     return read_current(spark, root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Reference statements of what the validation and catalog queries return,
+# over the input tables registered as views under their own names.
+
+VALID_SETS_CTE = r"""
+s0 AS (
+  SELECT DISTINCT ON (set_id) set_id, source, fetched_at, line0,
+    regexp_replace(line1, '\s+$', '') AS l1, regexp_replace(line2, '\s+$', '') AS l2
+  FROM element_sets
+),
+s1 AS (
+  SELECT *,
+    CASE WHEN regexp_matches(substr(l1, 69, 1), '^[0-9]$')
+      THEN CAST(substr(l1, 69, 1) AS INTEGER) = list_sum(list_transform(regexp_extract_all(translate(substr(l1, 1, 68), '-', '1'), '[0-9]'), lambda x: CAST(x AS INTEGER))) % 10
+      ELSE false END AS ck1,
+    CASE WHEN regexp_matches(substr(l2, 69, 1), '^[0-9]$')
+      THEN CAST(substr(l2, 69, 1) AS INTEGER) = list_sum(list_transform(regexp_extract_all(translate(substr(l2, 1, 68), '-', '1'), '[0-9]'), lambda x: CAST(x AS INTEGER))) % 10
+      ELSE false END AS ck2,
+    trim(substr(l1, 19, 2)) AS f_epoch_year, trim(substr(l1, 21, 12)) AS f_epoch_day,
+    trim(substr(l1, 34, 10)) AS f_ndot, trim(substr(l1, 45, 8)) AS f_nddot, trim(substr(l1, 54, 8)) AS f_bstar,
+    trim(substr(l1, 63, 1)) AS f_eph, trim(substr(l1, 65, 4)) AS f_elno,
+    trim(substr(l1, 10, 8)) AS f_desig, trim(substr(l1, 10, 2)) AS f_ly, trim(substr(l1, 12, 3)) AS f_ln,
+    trim(substr(l2, 9, 8)) AS f_inc, trim(substr(l2, 18, 8)) AS f_raan, trim(substr(l2, 27, 7)) AS f_ecc,
+    trim(substr(l2, 35, 8)) AS f_argp, trim(substr(l2, 44, 8)) AS f_ma, trim(substr(l2, 53, 11)) AS f_mm,
+    trim(substr(l2, 64, 5)) AS f_rev
+  FROM s0
+),
+s2 AS (
+  SELECT *,
+    CASE
+      WHEN l1 IS NULL OR l2 IS NULL THEN 'missing_line'
+      WHEN length(l1) <> 69 OR length(l2) <> 69 THEN 'length'
+      WHEN NOT (starts_with(l1, '1 ') AND starts_with(l2, '2 ')) THEN 'prefix'
+      WHEN NOT regexp_matches(substr(l1, 3, 5), '^[0-9]{5}$') OR substr(l1, 3, 5) <> substr(l2, 3, 5) THEN 'number'
+      WHEN NOT (ck1 AND ck2) THEN 'checksum'
+      WHEN NOT (
+        (f_desig = '' OR (regexp_matches(f_ly, '^[+-]?[0-9]+$') AND regexp_matches(f_ln, '^[+-]?[0-9]+$')))
+        AND regexp_matches(f_epoch_year, '^[+-]?[0-9]+$')
+        AND regexp_matches(f_epoch_day, '^[0-9]{1,3}(\.[0-9]*)?$') AND TRY_CAST(split_part(f_epoch_day, '.', 1) AS INTEGER) >= 1
+        AND regexp_matches(f_ndot, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        AND regexp_matches(f_nddot, '^[+-]?\.?[0-9]+[+-][0-9]$')
+        AND regexp_matches(f_bstar, '^[+-]?\.?[0-9]+[+-][0-9]$')
+        AND regexp_matches(f_eph, '^[+-]?[0-9]+$') AND regexp_matches(f_elno, '^[+-]?[0-9]+$')
+        AND regexp_matches(f_inc, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        AND regexp_matches(f_raan, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        AND regexp_matches(f_ecc, '^[0-9]+$')
+        AND regexp_matches(f_argp, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        AND regexp_matches(f_ma, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        AND regexp_matches(f_mm, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        AND regexp_matches(f_rev, '^[+-]?[0-9]+$')
+      ) THEN 'field'
+    END AS reason
+  FROM s1
+),
+valid_sets AS (
+  SELECT set_id, fetched_at, line0, l1 AS line1, l2 AS line2,
+    CAST(substr(l1, 3, 5) AS INTEGER) AS sat_no,
+    regexp_replace(substr(line0, 2), '^\s+|\s+$', '', 'g') AS name,
+    make_timestamptz(CASE WHEN CAST(f_epoch_year AS INTEGER) >= 57 THEN 1900 ELSE 2000 END + CAST(f_epoch_year AS INTEGER), 1, 1, 0, 0, 0, 'UTC')
+      + to_microseconds(CAST((CAST(split_part(f_epoch_day, '.', 1) AS BIGINT) - 1) * 86400000000
+          + round(CAST('0.' || split_part(f_epoch_day, '.', 2) || '0' AS DECIMAL(38, 18)) * 86400000000) AS BIGINT)) AS epoch_ts,
+    CAST(f_mm AS DOUBLE) AS mean_motion_rev_day, CAST('0.' || f_ecc AS DOUBLE) AS eccentricity
+  FROM s2 WHERE reason IS NULL
+),
+current_catalog AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY sat_no ORDER BY epoch_ts DESC, fetched_at DESC, set_id DESC) AS rn
+    FROM valid_sets
+  ) WHERE rn = 1
+)
+"""
+
+INVALID_SET_COUNTS_SQL = "WITH " + VALID_SETS_CTE + r"""
+SELECT source, reason, count(*) AS sets FROM s2 WHERE reason IS NOT NULL GROUP BY source, reason
+"""
+
+CURRENT_CATALOG_UPSERT_SQL = "WITH " + VALID_SETS_CTE + r"""
+SELECT sat_no, set_id, name, epoch_ts, fetched_at, line1, line2 FROM current_catalog
+"""
+
+NAME_CONFLICTS_SQL = "WITH " + VALID_SETS_CTE + r"""
+SELECT upper(name) AS name, count(DISTINCT sat_no) AS objects, list_sort(list(DISTINCT sat_no)) AS sat_nos
+FROM current_catalog WHERE name IS NOT NULL GROUP BY upper(name) HAVING count(DISTINCT sat_no) >= 2
+"""
+
+ORBIT_REGIMES_SQL = "WITH " + VALID_SETS_CTE + r"""
+, o AS (
+  SELECT sat_no, 1440.0 / mean_motion_rev_day AS period_min,
+    pow(398600.8 * pow(86400.0 / (2 * pi() * mean_motion_rev_day), 2), 1.0 / 3.0) AS a_km, eccentricity AS e
+  FROM current_catalog
+)
+SELECT sat_no, period_min, a_km, a_km * (1 - e) - 6378.135 AS perigee_km, a_km * (1 + e) - 6378.135 AS apogee_km,
+  CASE WHEN period_min >= 225 THEN 'deep' ELSE 'near' END AS model
+FROM o
+"""
+
+DUPLICATE_ELEMENT_SETS_SQL = r"""
+WITH r AS (
+  SELECT regexp_replace(line1, '\s+$', '') AS line1, regexp_replace(line2, '\s+$', '') AS line2, set_id, fetched_at
+  FROM element_sets WHERE line1 IS NOT NULL AND line2 IS NOT NULL
+)
+SELECT line1, line2,
+  CASE WHEN regexp_matches(trim(substr(line1, 3, 5)), '^[0-9]+$') THEN CAST(trim(substr(line1, 3, 5)) AS INTEGER) END AS sat_no,
+  count(DISTINCT set_id) AS set_ids, count(*) AS deliveries, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM r GROUP BY line1, line2 HAVING count(DISTINCT set_id) >= 2
+"""
