@@ -96,17 +96,33 @@ def exponent_field(line: Column, pos: int, width: int) -> Column:
     )
 
 
-def checksum_digit(line: Column) -> Column:
-    """Sum of the digits of columns 1-68, a minus sign counting as 1, modulo 10."""
-    body = F.translate(F.substring(line, 1, 68), "-", "1")
-    digits = F.regexp_extract_all(body, F.lit(r"[0-9]"), 0)
-    return F.aggregate(digits, F.lit(0), lambda acc, d: acc + d.cast("int")) % 10
+def checksum_body(line: Column) -> Column:
+    """Columns 1-68 of a line with minus signs replaced by ones, the input of the checksum."""
+    return F.translate(F.substring(line, 1, 68), "-", "1")
+
+
+def digit_sum_mod10(body: Column) -> Column:
+    """Sum of the digits of ``body`` modulo 10, as sum(d * occurrences of d).
+
+    Plain string replacement keeps this inside whole-stage generated code;
+    pass ``body`` as a column computed in an earlier projection so it is
+    built once per row.
+    """
+    n = F.length(body)
+    total = F.lit(0)
+    for d in range(1, 10):
+        total = total + F.lit(d) * (n - F.length(F.replace(body, F.lit(str(d)), F.lit(""))))
+    return total % 10
+
+
+def checksum_holds(body: Column, last: Column) -> Column:
+    """True when ``last`` (column 69) is the digit sum of ``body`` modulo 10."""
+    return F.coalesce(F.when(last.rlike(r"^\d$"), last.cast("int") == digit_sum_mod10(body)), F.lit(False))
 
 
 def checksum_matches(line: Column) -> Column:
     """True when column 69 holds the line's checksum digit."""
-    last = F.substring(line, 69, 1)
-    return F.when(last.rlike(r"^\d$"), last.cast("int") == checksum_digit(line)).otherwise(F.lit(False))
+    return checksum_holds(checksum_body(line), F.substring(line, 69, 1))
 
 
 def full_year(two_digit: Column) -> Column:
@@ -133,6 +149,17 @@ def epoch_timestamp(line1: Column) -> Column:
     return F.when(ok & (whole >= 1), F.timestamp_micros(micros))
 
 
+def epoch_from_parts(year: Column, day_text: Column) -> Column:
+    """Epoch instant from a two-digit year and day-of-year text ``DDD.dddddddd``, exact to the microsecond."""
+    whole = F.split(day_text, r"\.").getItem(0).try_cast("long")
+    frac_text = F.coalesce(F.get(F.split(day_text, r"\."), 1), F.lit(""))
+    frac = F.concat(F.lit("0."), frac_text, F.lit("0")).try_cast("decimal(38,18)")
+    frac_micros = F.round(frac * F.lit(MICROS_PER_DAY).cast("decimal(38,0)"), 0).cast("long")
+    year_start = F.unix_micros(F.make_timestamp(full_year(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+    micros = year_start + (whole - 1) * F.lit(MICROS_PER_DAY) + frac_micros
+    return F.when(year.isNotNull() & day_text.isNotNull() & (whole >= 1), F.timestamp_micros(micros))
+
+
 def name_from_line0(line0: Column) -> Column:
     """Object name: the name line without its first character, white space (CR included) trimmed."""
     return F.regexp_replace(F.substring(line0, 2, 1 << 20), r"^\s+|\s+$", "")

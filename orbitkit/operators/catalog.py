@@ -35,55 +35,98 @@ def decode_elements(df: DataFrame, line0: str = "line0", line1: str = "line1", l
     Lines lose trailing white space first.  Fields are trimmed and null when
     blank or unparseable.  ``reason`` names the first failed check of
     :data:`REASONS` and is null for a valid set.
+
+    Decoding runs as a few stacked projections (raw slices, then typed
+    values, then checks) so each slice is computed once per row inside
+    whole-stage code generation.  Callers should not filter on ``valid``
+    directly below an aggregation: the optimizer would inline every stage
+    into one uncompiled filter.  Order by it inside the aggregate instead,
+    or filter a stored or cached result.
     """
-    l1 = E.rstrip_ws(F.col(line1))
-    l2 = E.rstrip_ws(F.col(line2))
-    out = df.withColumn("_l1", l1).withColumn("_l2", l2)
-    a, b = F.col("_l1"), F.col("_l2")
-
-    designator_blank = E.field(a, 10, 8).isNull()
-    designator_ok = designator_blank | (
-        E.int_field(a, 10, 2).isNotNull() & E.int_field(a, 12, 3).isNotNull()
+    c = F.col
+    staged = df.select("*", E.rstrip_ws(c(line1)).alias("_l1"), E.rstrip_ws(c(line2)).alias("_l2"))
+    a, b = c("_l1"), c("_l2")
+
+    slices = {f"_s1_{k}": (a, pos, width) for k, (pos, width) in E.LINE1_FIELDS.items()}
+    slices.update({f"_s2_{k}": (b, pos, width) for k, (pos, width) in E.LINE2_FIELDS.items()})
+    slices["_s1_designator"] = (a, 10, 8)
+    staged = staged.select(
+        "*",
+        *[F.trim(F.substring(line, pos, width)).alias(name) for name, (line, pos, width) in slices.items()],
+        F.substring(a, 3, 5).alias("_raw_no1"),
+        F.substring(b, 3, 5).alias("_raw_no2"),
+        F.length(a).alias("_len1"),
+        F.length(b).alias("_len2"),
+        E.checksum_body(a).alias("_body1"),
+        E.checksum_body(b).alias("_body2"),
+        F.substring(a, 69, 1).alias("_last1"),
+        F.substring(b, 69, 1).alias("_last2"),
+        E.name_from_line0(c(line0)).alias("name"),
     )
-    out = out.select(
+    staged = staged.select(
         "*",
-        E.name_from_line0(F.col(line0)).alias("name"),
-        E.digits_field(a, 3, 5).alias("sat_no"),
-        E.field(a, 8, 1).alias("classification"),
-        E.int_field(a, 10, 2).alias("launch_year"),
-        E.int_field(a, 12, 3).alias("launch_no"),
-        E.field(a, 15, 3).alias("launch_piece"),
-        E.int_field(a, 19, 2).alias("epoch_year"),
-        E.epoch_timestamp(a).alias("_epoch_ts"),
-        E.double_field(a, 21, 12).alias("epoch_day"),
-        E.double_field(a, 34, 10).alias("ndot"),
-        E.exponent_field(a, 45, 8).alias("nddot"),
-        E.exponent_field(a, 54, 8).alias("bstar"),
-        E.int_field(a, 63, 1).alias("ephemeris_type"),
-        E.int_field(a, 65, 4).alias("element_no"),
-        E.double_field(b, 9, 8).alias("inclination_deg"),
-        E.double_field(b, 18, 8).alias("raan_deg"),
-        E.implied_point_field(b, 27, 7).alias("eccentricity"),
-        E.double_field(b, 35, 8).alias("arg_perigee_deg"),
-        E.double_field(b, 44, 8).alias("mean_anomaly_deg"),
-        E.double_field(b, 53, 11).alias("mean_motion_rev_day"),
-        E.int_field(b, 64, 5).alias("rev_no"),
-        designator_ok.alias("_designator_ok"),
+        E.checksum_holds(c("_body1"), c("_last1")).alias("_ck1"),
+        E.checksum_holds(c("_body2"), c("_last2")).alias("_ck2"),
     )
-    c = F.col
-    lengths_ok = (F.length(a) == E.LINE_LENGTH) & (F.length(b) == E.LINE_LENGTH)
-    prefix_ok = a.startswith("1 ") & b.startswith("2 ")
-    number_ok = F.substring(a, 3, 5).rlike(r"^\d{5}$") & (F.substring(a, 3, 5) == F.substring(b, 3, 5))
-    checksum_ok = E.checksum_matches(a) & E.checksum_matches(b)
-    fields_ok = (
-        c("_designator_ok")
-        & c("epoch_year").isNotNull() & c("_epoch_ts").isNotNull() & c("ndot").isNotNull()
-        & c("nddot").isNotNull() & c("bstar").isNotNull() & c("ephemeris_type").isNotNull()
-        & c("element_no").isNotNull() & c("inclination_deg").isNotNull() & c("raan_deg").isNotNull()
-        & c("eccentricity").isNotNull() & c("arg_perigee_deg").isNotNull()
-        & c("mean_anomaly_deg").isNotNull() & c("mean_motion_rev_day").isNotNull()
-        & c("rev_no").isNotNull()
+
+    def typed(name, kind):
+        s = F.when(c(name) != "", c(name))
+        if kind == "int":
+            return F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast("int"))
+        if kind == "digits":
+            return F.when(s.rlike(r"^\d+$"), s.try_cast("int"))
+        if kind == "double":
+            return F.when(s.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), s.try_cast("double"))
+        if kind == "implied":
+            return F.when(s.rlike(r"^\d+$"), F.concat(F.lit("0."), s).try_cast("double"))
+        if kind == "exponent":
+            pattern = r"^([+-]?)\.?(\d+)([+-]\d)$"
+            mantissa = F.concat(F.regexp_extract(s, pattern, 1), F.lit("0."), F.regexp_extract(s, pattern, 2))
+            return F.when(s.rlike(pattern), mantissa.try_cast("double") * F.pow(F.lit(10.0), F.regexp_extract(s, pattern, 3).try_cast("double")))
+        return s
+
+    day = c("_s1_epoch_day")
+    staged = staged.select(
+        "*",
+        typed("_s1_sat_no", "digits").alias("sat_no"),
+        typed("_s1_classification", "text").alias("classification"),
+        typed("_s1_launch_year", "int").alias("launch_year"),
+        typed("_s1_launch_no", "int").alias("launch_no"),
+        typed("_s1_launch_piece", "text").alias("launch_piece"),
+        typed("_s1_epoch_year", "int").alias("epoch_year"),
+        typed("_s1_epoch_day", "double").alias("epoch_day"),
+        F.when(day.rlike(r"^\d{1,3}(\.\d*)?$"), day).alias("_day_text"),
+        typed("_s1_ndot", "double").alias("ndot"),
+        typed("_s1_nddot", "exponent").alias("nddot"),
+        typed("_s1_bstar", "exponent").alias("bstar"),
+        typed("_s1_ephemeris_type", "int").alias("ephemeris_type"),
+        typed("_s1_element_no", "int").alias("element_no"),
+        typed("_s2_inclination_deg", "double").alias("inclination_deg"),
+        typed("_s2_raan_deg", "double").alias("raan_deg"),
+        typed("_s2_eccentricity", "implied").alias("eccentricity"),
+        typed("_s2_arg_perigee_deg", "double").alias("arg_perigee_deg"),
+        typed("_s2_mean_anomaly_deg", "double").alias("mean_anomaly_deg"),
+        typed("_s2_mean_motion_rev_day", "double").alias("mean_motion_rev_day"),
+        typed("_s2_rev_no", "int").alias("rev_no"),
+        (
+            (c("_s1_designator") == "")
+            | (typed("_s1_launch_year", "int").isNotNull() & typed("_s1_launch_no", "int").isNotNull())
+        ).alias("_designator_ok"),
     )
+    staged = staged.select("*", E.epoch_from_parts(c("epoch_year"), c("_day_text")).alias("epoch_ts"))
+
+    lengths_ok = (c("_len1") == E.LINE_LENGTH) & (c("_len2") == E.LINE_LENGTH)
+    prefix_ok = a.startswith("1 ") & b.startswith("2 ")
+    number_ok = c("_raw_no1").rlike(r"^\d{5}$") & (c("_raw_no1") == c("_raw_no2"))
+    checksum_ok = c("_ck1") & c("_ck2")
+    required = [
+        "epoch_year", "epoch_ts", "ndot", "nddot", "bstar", "ephemeris_type", "element_no",
+        "inclination_deg", "raan_deg", "eccentricity", "arg_perigee_deg", "mean_anomaly_deg",
+        "mean_motion_rev_day", "rev_no",
+    ]
+    fields_ok = c("_designator_ok")
+    for name in required:
+        fields_ok = fields_ok & c(name).isNotNull()
     reason = (
         F.when(a.isNull() | b.isNull(), F.lit("missing_line"))
         .when(~lengths_ok, F.lit("length"))
@@ -92,13 +135,14 @@ def decode_elements(df: DataFrame, line0: str = "line0", line1: str = "line1", l
         .when(~checksum_ok, F.lit("checksum"))
         .when(~fields_ok, F.lit("field"))
     )
-    out = out.withColumn("reason", reason)
-    out = out.withColumn("valid", c("reason").isNull())
-    out = out.withColumn(
-        "checksum_ok",
-        F.coalesce(lengths_ok & checksum_ok, F.lit(False)),
+    staged = staged.select(
+        "*",
+        reason.alias("reason"),
+        F.coalesce(lengths_ok & checksum_ok, F.lit(False)).alias("checksum_ok"),
     )
-    return out.withColumn("epoch_ts", c("_epoch_ts")).drop("_epoch_ts", "_designator_ok")
+    out = staged.withColumn("valid", c("reason").isNull())
+    helpers = [x for x in out.columns if x.startswith("_")]
+    return out.drop(*helpers)
 
 
 def distinct_sets(element_sets: DataFrame) -> DataFrame:
@@ -118,10 +162,14 @@ def latest_valid(decoded: DataFrame, order_cols: list[str], keep: list[str]) ->
     ``max_by`` aggregates partially on the map side, so a catalog number that
     holds a large share of all rows costs one small partial row per task
     rather than one oversized group.
+    Validity is the first ordering key, so a number whose sets are all
+    invalid ends with an invalid winner and is dropped after the
+    aggregation, where the filter is cheap.
     """
-    valid = decoded.where(F.col("valid"))
-    winner = F.max_by(F.struct(*[F.col(k) for k in keep]), F.struct(*[F.col(k) for k in order_cols]))
-    return valid.groupBy("sat_no").agg(winner.alias("_w")).select("sat_no", *[F.col("_w")[k].alias(k) for k in keep if k != "sat_no"])
+    ordering = F.struct(F.col("valid"), *[F.col(k) for k in order_cols])
+    winner = F.max_by(F.struct(F.col("valid").alias("_valid"), *[F.col(k) for k in keep]), ordering)
+    agg = decoded.where(F.col("sat_no").isNotNull()).groupBy("sat_no").agg(winner.alias("_w"))
+    return agg.where(F.col("_w._valid")).select("sat_no", *[F.col("_w")[k].alias(k) for k in keep if k != "sat_no"])
 
 
 def current_catalog(element_sets: DataFrame) -> DataFrame:
@@ -162,11 +210,8 @@ def merge_into_catalog(existing: DataFrame | None, deliveries: DataFrame) -> Dat
 def invalid_set_counts(element_sets: DataFrame) -> DataFrame:
     """Distinct invalid sets per source and first failed check."""
     decoded = decode_elements(distinct_sets(element_sets))
-    return (
-        decoded.where(~F.col("valid"))
-        .groupBy("source", "reason")
-        .agg(F.count("*").alias("sets"))
-    )
+    counts = decoded.groupBy("source", "reason").agg(F.count("*").alias("sets"), F.max("valid").alias("_valid"))
+    return counts.where(~F.col("_valid")).select("source", "reason", "sets")
 
 
 def duplicate_element_sets(element_sets: DataFrame) -> DataFrame:

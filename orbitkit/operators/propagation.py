@@ -78,6 +78,9 @@ def propagate(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     model fails), ``model_error`` (0 when ok) and ``ok``.  Filters placed
     after this operator do not reach the scan, so select rows first.
     """
+    from orbitkit.session import ship_package
+
+    ship_package(df.sparkSession)
     schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField(c, T.DoubleType()) for c in STATE_FIELDS]
@@ -226,6 +229,9 @@ def closest_approach_batch(batch: pa.RecordBatch, window_s: float, scan_step_s:
 
 def refine_closest_approach(pairs: DataFrame, window_s: float = 3600.0, scan_step_s: float = 10.0) -> DataFrame:
     """Add ``tca`` and ``miss_km`` to rows of (ts, a_<elements>, b_<elements>)."""
+    from orbitkit.session import ship_package
+
+    ship_package(pairs.sparkSession)
     schema = T.StructType(
         list(pairs.schema.fields) + [T.StructField("tca_us", T.LongType()), T.StructField("miss_km", T.DoubleType())]
     )

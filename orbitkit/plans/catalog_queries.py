@@ -155,7 +155,7 @@ def ingest_element_sets(deliveries: DataFrame, elements_path: str, quarantine_pa
     """Append new valid sets to the typed table and quarantine invalid ones; keyed by set_id."""
     import orbitkit.sinks.tables as TB
 
-    decoded = C.decode_elements(C.distinct_sets(deliveries))
+    decoded = store_table(C.decode_elements(C.distinct_sets(deliveries)), "decoded-sets")
     good = decoded.where("valid").select(
         "set_id", "sat_no", "name", "epoch_ts", "fetched_at", "source", *[c for c in C.ELEMENT_COLUMNS if c not in ("name", "sat_no", "epoch_ts", "checksum_ok")],
         "line0", "line1", "line2",

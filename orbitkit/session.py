@@ -74,3 +74,38 @@ def store_table(df, purpose: str):
     path = shared_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Steps that run Python on executors (``mapInArrow`` propagation,
+    message sending) pickle functions by reference to this package.  The
+    package is zipped once per application into the shared folder and
+    added with ``addPyFile``, so it does not matter how the driver was
+    started.
+    """
+    import zipfile
+
+    import orbitkit
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(orbitkit.__file__))
+    root = os.path.dirname(pkg_dir)
+    target_dir = shared_dir(spark, "pyfiles")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "orbitkit.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
