@@ -57,27 +57,39 @@ def teme_to_earth_fixed(df: DataFrame, ts_col: str = "ts") -> DataFrame:
 
 
 def geodetic(df: DataFrame) -> DataFrame:
-    """Add ``lon_rad`` in [0, 2pi) east, geodetic ``lat_rad`` and ``alt_km`` above WGS-84 from Earth-fixed x, y, z."""
+    """Add ``lon_rad`` in [0, 2pi) east, geodetic ``lat_rad`` and ``alt_km`` above WGS-84 from Earth-fixed x, y, z.
+
+    The closed form is evaluated in a few stacked projections so every
+    intermediate is computed once per row.
+    """
     a, b, e2, ep2 = WGS84_A, WGS84_B, WGS84_E2, WGS84_EP2
-    x, y, z = F.col("x_km"), F.col("y_km"), F.col("z_km")
-    r = F.sqrt(x * x + y * y)
-    f_ = F.lit(54.0 * b * b) * z * z
-    g_ = r * r + F.lit(1.0 - e2) * z * z - F.lit(e2 * (a * a - b * b))
-    c_ = F.lit(e2 * e2) * f_ * r * r / (g_ * g_ * g_)
-    s_ = F.cbrt(F.lit(1.0) + c_ + F.sqrt(c_ * c_ + F.lit(2.0) * c_))
-    k_ = s_ + F.lit(1.0) / s_ + F.lit(1.0)
-    p_ = f_ / (F.lit(3.0) * k_ * k_ * g_ * g_)
-    q_ = F.sqrt(F.lit(1.0) + F.lit(2.0 * e2 * e2) * p_)
+    c = F.col
+    x, y, z = c("x_km"), c("y_km"), c("z_km")
+    s1 = df.select("*", F.sqrt(x * x + y * y).alias("_r"), (z * z).alias("_zz"))
+    r, zz = c("_r"), c("_zz")
+    s2 = s1.select(
+        "*",
+        (F.lit(54.0 * b * b) * zz).alias("_f"),
+        (r * r + F.lit(1.0 - e2) * zz - F.lit(e2 * (a * a - b * b))).alias("_g"),
+    )
+    f_, g_ = c("_f"), c("_g")
+    s3 = s2.select("*", (F.lit(e2 * e2) * f_ * r * r / (g_ * g_ * g_)).alias("_c"))
+    s4 = s3.select("*", F.cbrt(F.lit(1.0) + c("_c") + F.sqrt(c("_c") * c("_c") + F.lit(2.0) * c("_c"))).alias("_s"))
+    s5 = s4.select("*", (c("_s") + F.lit(1.0) / c("_s") + F.lit(1.0)).alias("_k"))
+    s6 = s5.select("*", (f_ / (F.lit(3.0) * c("_k") * c("_k") * g_ * g_)).alias("_p"))
+    s7 = s6.select("*", F.sqrt(F.lit(1.0) + F.lit(2.0 * e2 * e2) * c("_p")).alias("_q"))
+    p_, q_ = c("_p"), c("_q")
     r0 = -(p_ * F.lit(e2) * r) / (F.lit(1.0) + q_) + F.sqrt(
         F.lit(0.5 * a * a) * (F.lit(1.0) + F.lit(1.0) / q_)
-        - p_ * F.lit(1.0 - e2) * z * z / (q_ * (F.lit(1.0) + q_))
+        - p_ * F.lit(1.0 - e2) * zz / (q_ * (F.lit(1.0) + q_))
         - F.lit(0.5) * p_ * r * r
     )
-    t_ = r - F.lit(e2) * r0
-    u_ = F.sqrt(t_ * t_ + z * z)
-    v_ = F.sqrt(t_ * t_ + F.lit(1.0 - e2) * z * z)
-    z0 = F.lit(b * b) * z / (F.lit(a) * v_)
-    alt = u_ * (F.lit(1.0) - F.lit(b * b) / (F.lit(a) * v_))
-    lat = F.atan2(z + F.lit(ep2) * z0, r)
+    s8 = s7.select("*", (r - F.lit(e2) * r0).alias("_t"))
+    t_ = c("_t")
+    s9 = s8.select("*", F.sqrt(t_ * t_ + zz).alias("_u"), F.sqrt(t_ * t_ + F.lit(1.0 - e2) * zz).alias("_v"))
+    v_ = c("_v")
+    alt = c("_u") * (F.lit(1.0) - F.lit(b * b) / (F.lit(a) * v_))
+    lat = F.atan2(z + F.lit(ep2) * (F.lit(b * b) * z / (F.lit(a) * v_)), r)
     lon = F.pmod(F.atan2(y, x), F.lit(TWO_PI))
-    return df.select("*", lon.alias("lon_rad"), lat.alias("lat_rad"), alt.alias("alt_km"))
+    out = s9.select("*", lon.alias("lon_rad"), lat.alias("lat_rad"), alt.alias("alt_km"))
+    return out.drop("_r", "_zz", "_f", "_g", "_c", "_s", "_k", "_p", "_q", "_t", "_u", "_v")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitkit.functions import elements as E
 from orbitkit.operators import catalog as C
 from orbitkit.operators import frames as FR
 from orbitkit.operators import propagation as PR
@@ -187,25 +188,36 @@ CATALOG_TABLE_KEYS = ["sat_no"]
 CATALOG_TABLE_ORDER = ["epoch_ts", "fetched_at", "set_id"]
 
 
-def upsert_catalog(deliveries: DataFrame, root: str) -> str:
-    """Merge one batch of delivered sets into the current-catalog table under ``root``."""
+def upsert_catalog(decoded_batch: DataFrame, root: str) -> str:
+    """Merge one batch of decoded delivered sets into the current-catalog table under ``root``."""
     from orbitkit.sinks.tables import merge_latest
 
-    batch = C.current_catalog(deliveries).select("sat_no", "set_id", "name", "epoch_ts", "fetched_at", "line1", "line2")
-    return merge_latest(batch, root, CATALOG_TABLE_KEYS, CATALOG_TABLE_ORDER)
+    latest = C.latest_valid(
+        decoded_batch, CATALOG_TABLE_ORDER, ["set_id", "name", "epoch_ts", "fetched_at", "line1", "line2"]
+    )
+    return merge_latest(latest, root, CATALOG_TABLE_KEYS, CATALOG_TABLE_ORDER)
 
 
 def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the deliveries month by month as upserts into a current-catalog table; return the final table."""
+    """Apply the deliveries month by month as upserts into a current-catalog table; return the final table.
+
+    The sets are decoded once into a stored table carrying the delivery
+    month; each month's upsert then reads only its rows (the month filter
+    reaches the Parquet scan) and merges them into the catalog table.
+    """
     from orbitkit.session import shared_dir
     from orbitkit.sinks.tables import read_current
 
     root = shared_dir(spark, "catalog-upsert")
-    sets = element_sets(spark, data_dir)
-    month = F.date_trunc("month", F.col("fetched_at"))
-    months = [r[0] for r in sets.select(month.alias("m")).distinct().orderBy("m").collect()]
+    decoded = C.decode_elements(element_sets(spark, data_dir)).select(
+        "set_id", "sat_no", "name", "epoch_ts", "fetched_at", "valid",
+        E.rstrip_ws(F.col("line1")).alias("line1"), E.rstrip_ws(F.col("line2")).alias("line2"),
+        F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("fetched_at")), "yyyy-MM").alias("batch"),
+    )
+    stored = store_table(decoded, "decoded-deliveries")
+    months = [r[0] for r in stored.select("batch").distinct().orderBy("batch").collect()]
     for m in months:
-        upsert_catalog(sets.where(month == F.lit(m)), root)
+        upsert_catalog(stored.where(F.col("batch") == m), root)
     return read_current(spark, root)
 
 
