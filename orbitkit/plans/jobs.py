@@ -59,9 +59,9 @@ def three_decimals(c: Column) -> Column:
 # ---------------------------------------------------------------- whole jobs
 
 
-def pair_history_run(spark: SparkSession, files: DataFrame, start: _dt.datetime, step_sec: int, hours: float, out: str) -> DataFrame:
+def pair_history_run(spark: SparkSession, cat: DataFrame, start: _dt.datetime, step_sec: int, hours: float, out: str) -> DataFrame:
     """Distance history of every object pair on the grid, nearest first, written as JSON to ``out``."""
-    e = store_table(_ephemeris(spark, file_catalog(files), start, step_sec, hours), "ephemeris")
+    e = store_table(_ephemeris(spark, cat, start, step_sec, hours), "ephemeris")
     pairs = P.pair_distances(e, ["seq_no"], with_names=False)
     hist = P.pair_history(pairs, [])
     FS.write_histories(hist, out)
@@ -71,12 +71,12 @@ def pair_history_run(spark: SparkSession, files: DataFrame, start: _dt.datetime,
 def pair_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame, propagate hourly over 2024-01-01, and write each pair's distance history nearest first."""
     out = shared_dir(spark, "pair-history-job")
-    return pair_history_run(spark, _files(spark, data_dir), PR.utc("2024-01-01T00:00:00Z"), 3600, 24, out)
+    return pair_history_run(spark, file_catalog(_files(spark, data_dir)), PR.utc("2024-01-01T00:00:00Z"), 3600, 24, out)
 
 
-def close_pass_run(spark: SparkSession, files: DataFrame, at: _dt.datetime, max_km: float, out: str) -> DataFrame:
+def close_pass_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, max_km: float, out: str) -> DataFrame:
     """Propagate at one instant, stage one-sample tracks as JSON, read the folder back and report pairs within ``max_km``."""
-    e = _ephemeris(spark, file_catalog(files), at, 3600, 1)
+    e = _ephemeris(spark, cat, at, 3600, 1)
     tracks = e.groupBy("sat_no", "name").agg(
         F.array_sort(F.collect_list(F.struct("seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s"))).alias("pvt")
     )
@@ -97,12 +97,12 @@ def close_pass_run(spark: SparkSession, files: DataFrame, at: _dt.datetime, max_
 def close_pass_job(spark: SparkSession, data_dir: str, at: str = "2024-01-01T00:00:00Z", max_km: float = 10.0) -> DataFrame:
     """Whole close-pass job at one instant with a 10 km threshold."""
     out = shared_dir(spark, "close-pass-job")
-    return close_pass_run(spark, _files(spark, data_dir), PR.utc(at), max_km, out)
+    return close_pass_run(spark, file_catalog(_files(spark, data_dir)), PR.utc(at), max_km, out)
 
 
-def distance_matrix_run(spark: SparkSession, files: DataFrame, start: _dt.datetime, step_sec: int, hours: float, out: str) -> DataFrame:
+def distance_matrix_run(spark: SparkSession, cat: DataFrame, start: _dt.datetime, step_sec: int, hours: float, out: str) -> DataFrame:
     """Every ordered pair, self-pairs included, at each grid step, with a text line per row."""
-    e = store_table(_ephemeris(spark, file_catalog(files), start, step_sec, hours), "ephemeris")
+    e = store_table(_ephemeris(spark, cat, start, step_sec, hours), "ephemeris")
     m = P.distance_matrix(e, ["seq_no"], with_names=True)
     line = F.concat(
         format_instant_utc(F.col("ts")), F.lit(" "), text(F.col("name_a")), F.lit("-"), F.col("sat_a").cast("string"),
@@ -118,15 +118,14 @@ def distance_matrix_run(spark: SparkSession, files: DataFrame, start: _dt.dateti
 def distance_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance matrix on a four-step quarter-hour grid from 2024-01-01T12:00:15.127Z."""
     out = shared_dir(spark, "distance-matrix-job")
-    return distance_matrix_run(spark, _files(spark, data_dir), PR.utc("2024-01-01T12:00:15.127Z"), 900, 1, out)
+    return distance_matrix_run(spark, file_catalog(_files(spark, data_dir)), PR.utc("2024-01-01T12:00:15.127Z"), 900, 1, out)
 
 
 def track_export_run(
-    spark: SparkSession, files: DataFrame, start: _dt.datetime, step_sec: int, hours: float, out: str, single_file: bool = False
+    spark: SparkSession, cat: DataFrame, start: _dt.datetime, step_sec: int, hours: float, out: str, single_file: bool = False
 ) -> DataFrame:
     """One nested track per kept object (empty when nothing propagates), written as JSON lines."""
     PR.grid_steps(step_sec, hours)
-    cat = file_catalog(files)
     e = _ephemeris(spark, cat, start, step_sec, hours)
     samples = e.groupBy("sat_no").agg(
         F.array_sort(F.collect_list(F.struct("seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s"))).alias("pvt")
@@ -141,7 +140,7 @@ def track_export_run(
 def track_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks of every kept object on a four-step quarter-hour grid from 2024-01-01T00:00Z."""
     out = shared_dir(spark, "track-export-job")
-    return track_export_run(spark, _files(spark, data_dir), PR.utc("2024-01-01T00:00:00Z"), 900, 1, out)
+    return track_export_run(spark, file_catalog(_files(spark, data_dir)), PR.utc("2024-01-01T00:00:00Z"), 900, 1, out)
 
 
 def geodetic_lines(df: DataFrame) -> Column:
@@ -157,9 +156,9 @@ def geodetic_lines(df: DataFrame) -> Column:
     )
 
 
-def state_report_run(spark: SparkSession, files: DataFrame, at: _dt.datetime, out: str) -> DataFrame:
+def state_report_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, out: str) -> DataFrame:
     """Geodetic state and speed of every kept object at one instant, with a six-line text block each."""
-    s = PR.states_at(file_catalog(files), at).where("ok")
+    s = PR.states_at(cat, at).where("ok")
     g = FR.geodetic(FR.teme_to_earth_fixed(s))
     report = g.select("sat_no", "name", "ts", "lon_rad", "lat_rad", "alt_km", "speed_km_s", geodetic_lines(g).alias("report"))
     FS.write_lines(report, out, column="report")
@@ -170,25 +169,25 @@ def state_report_job(spark: SparkSession, data_dir: str, now: str = "2024-01-22T
     """State report at ``now`` minus 21 days 4 hours."""
     at = PR.utc(now) - _dt.timedelta(days=21, hours=4)
     out = shared_dir(spark, "state-report-job")
-    return state_report_run(spark, _files(spark, data_dir), at, out)
+    return state_report_run(spark, file_catalog(_files(spark, data_dir)), at, out)
 
 
-def run_request(spark: SparkSession, files: DataFrame, job: str, start: _dt.datetime, step_sec: int, hours: int, max_km, out: str) -> int:
-    """Run one validated job request into ``out``; returns the rows written."""
+def run_request(spark: SparkSession, cat: DataFrame, job: str, start: _dt.datetime, step_sec: int, hours: int, max_km, out: str) -> int:
+    """Run one validated job request against a catalog into ``out``; returns the rows written."""
     if start.tzinfo is None:
         start = start.replace(tzinfo=_dt.timezone.utc)
     written = out
     if job == "pair_history":
-        pair_history_run(spark, files, start, step_sec, hours, out)
+        pair_history_run(spark, cat, start, step_sec, hours, out)
     elif job == "close_passes":
-        close_pass_run(spark, files, start, float(max_km), out)
+        close_pass_run(spark, cat, start, float(max_km), out)
         written = f"{out}/alerts"
     elif job == "track_export":
-        track_export_run(spark, files, start, step_sec, hours, out)
+        track_export_run(spark, cat, start, step_sec, hours, out)
     elif job == "distance_matrix":
-        distance_matrix_run(spark, files, start, step_sec, hours, out)
+        distance_matrix_run(spark, cat, start, step_sec, hours, out)
     elif job == "state_report":
-        state_report_run(spark, files, start, out)
+        state_report_run(spark, cat, start, out)
     else:
         raise ValueError(f"unknown job {job}")
     return spark.read.text(written).count()
