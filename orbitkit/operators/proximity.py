@@ -16,6 +16,8 @@ the keys (for example ``run`` and ``seq_no``) name one shared instant.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,37 +82,52 @@ def _cell(c: str, size: float) -> Column:
     return F.floor(F.col(c) / F.lit(size)).cast("long")
 
 
-def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names: bool = True) -> DataFrame:
-    """Unordered pairs (sat_a < sat_b) at or under ``max_km`` at the same instant.
+def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: float, condition=None) -> DataFrame:
+    """Pairs (a from ``left``, b from ``right``) at the same instant within ``max_km``, as struct columns a and b.
 
-    Each pair appears once per instant.  Rows with non-finite coordinates
-    must be removed by the caller (they have no cell).
+    Space is bucketed into cubes a little wider than the radius; each
+    right point is replicated into the 27 cells around it and the sides
+    are equi-joined on (instant, cell), so only neighbouring points are
+    compared.  ``condition`` filters candidate pairs before the distance.
     """
     size = max(float(max_km), MIN_CELL_KM) * CELL_MARGIN
-    packed, _ = _sides(points, keys, [])
-    cells = packed.select(
-        *keys, "p",
-        _cell("p.x_km", size).alias("_cx"), _cell("p.y_km", size).alias("_cy"), _cell("p.z_km", size).alias("_cz"),
-    )
+
+    def cells(points: DataFrame, name: str) -> DataFrame:
+        packed, _ = _sides(points, keys, [])
+        return packed.select(
+            *keys, F.col("p").alias(name),
+            _cell("p.x_km", size).alias("_cx"), _cell("p.y_km", size).alias("_cy"), _cell("p.z_km", size).alias("_cz"),
+        )
+
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-    left = cells.select(*keys, "_cx", "_cy", "_cz", F.col("p").alias("a"))
-    right = (
-        cells.select(*keys, "p", "_cx", "_cy", "_cz", F.explode(offsets).alias("_dx"))
+    lhs = cells(left, "a")
+    rhs = (
+        cells(right, "b")
+        .select("*", F.explode(offsets).alias("_dx"))
         .select("*", F.explode(offsets).alias("_dy"))
         .select("*", F.explode(offsets).alias("_dz"))
         .select(
-            *keys,
+            *keys, "b",
             (F.col("_cx") + F.col("_dx")).alias("_cx"),
             (F.col("_cy") + F.col("_dy")).alias("_cy"),
             (F.col("_cz") + F.col("_dz")).alias("_cz"),
-            F.col("p").alias("b"),
         )
     )
-    cond = [left[k].eqNullSafe(right[k]) for k in keys] + [left[c] == right[c] for c in ("_cx", "_cy", "_cz")]
-    joined = left.join(right, cond).select(*[left[k].alias(k) for k in keys], "a", "b")
-    joined = joined.where(F.col("a.sat_no") < F.col("b.sat_no"))
-    out = _pair_output(joined, keys, with_names)
-    return out.where(F.col("distance_km") <= F.lit(float(max_km)))
+    cond = [lhs[k].eqNullSafe(rhs[k]) for k in keys] + [lhs[c] == rhs[c] for c in ("_cx", "_cy", "_cz")]
+    joined = lhs.join(rhs, cond).select(*[lhs[k].alias(k) for k in keys], "a", "b")
+    if condition is not None:
+        joined = joined.where(condition)
+    return joined.where(distance_km("a", "b") <= F.lit(float(max_km)))
+
+
+def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names: bool = True) -> DataFrame:
+    """Unordered pairs (sat_a < sat_b) at or under ``max_km`` at the same instant.
+
+    Each pair appears once per instant.  Rows with non-finite coordinates
+    must be removed by the caller (they have no cell).
+    """
+    joined = radius_pairs(points, points, keys, max_km, F.col("a.sat_no") < F.col("b.sat_no"))
+    return _pair_output(joined, keys, with_names)
 
 
 def distances_from(points: DataFrame, keys: list[str], target_sat_no: int) -> DataFrame:
@@ -129,9 +146,75 @@ def distances_from(points: DataFrame, keys: list[str], target_sat_no: int) -> Da
     return joined.select(*keys, "sat_no", "name", distance_km("o", "t").alias("distance_km"))
 
 
-def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, fanout: int = DEFAULT_FANOUT) -> DataFrame:
-    """For each object and instant, its ``k`` nearest other objects ranked by distance, then sat_no."""
-    ordered = distance_matrix(points, keys, fanout).where(F.col("sat_a") != F.col("sat_b"))
+# Largest instant (points) ranked by one all-pairs pass; larger instants use the radius search.
+KNN_ALL_PAIRS_MAX_POINTS = 2000
+
+
+def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, start_km: float | None = None, growth: float = 4.0) -> DataFrame:
+    """For each object and instant, its ``k`` nearest other objects ranked by distance, then sat_no.
+
+    Exact without comparing all pairs: a radius join finds every neighbour
+    within ``start_km``; a point with at least ``k`` neighbours inside the
+    radius already knows its ``k`` nearest.  The remaining points repeat
+    the search with a radius ``growth`` times larger, until the radius
+    covers the whole point cloud, where every point is resolved.  Each
+    round only joins the still unresolved points against all points.
+
+    When no instant holds more than :data:`KNN_ALL_PAIRS_MAX_POINTS`
+    points (measured first), one fanned-out all-pairs pass ranks every
+    point directly; it is exact too, and cheaper at that size.
+
+    Without ``start_km`` the first radius is sized from the data so that
+    about ``4k`` neighbours are expected per point: the median distance
+    from the origin times (4k / points per instant) ** (1/3).
+    """
+    spark = points.sparkSession
+    pts = points.select(*keys, *[c for c in POINT_COLUMNS if c in points.columns])
+    largest = pts.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= KNN_ALL_PAIRS_MAX_POINTS:
+        return _ranked_all_pairs(pts, keys, k)
+    pts = store_ranked(pts)
+    norm = F.sqrt(F.col("x_km") ** 2 + F.col("y_km") ** 2 + F.col("z_km") ** 2)
+    stats = pts.agg(
+        F.max(F.greatest(F.abs("x_km"), F.abs("y_km"), F.abs("z_km"))).alias("m"),
+        F.percentile_approx(norm, 0.5, 1000).alias("median_r"),
+        F.count("*").alias("n"),
+        F.count_distinct(*keys).alias("instants"),
+    ).first()
+    extent = stats["m"]
+    covering = 2.0 * math.sqrt(3.0) * float(extent) + 1.0
+    w = Window.partitionBy(*keys, "sat_no").orderBy("distance_km", "nb_sat_no")
+    pending = pts
+    results = []
+    if start_km is None:
+        per_instant = max(stats["n"] / max(stats["instants"], 1), 1.0)
+        start_km = max(float(stats["median_r"]) * (4.0 * k / per_instant) ** (1.0 / 3.0), MIN_CELL_KM)
+    radius = float(start_km)
+    while True:
+        final = radius >= covering
+        pairs = radius_pairs(pending, pts, keys, radius, F.col("a.sat_no") != F.col("b.sat_no")).select(
+            *keys, F.col("a.sat_no").alias("sat_no"), F.col("b.sat_no").alias("nb_sat_no"), distance_km("a", "b").alias("distance_km")
+        )
+        ranked = pairs.select("*", F.row_number().over(w).alias("nb_rank"), F.count("*").over(Window.partitionBy(*keys, "sat_no")).alias("_found"))
+        ranked = store_ranked(ranked.where(F.col("nb_rank") <= k))
+        done = ranked if final else ranked.where(F.col("_found") >= k)
+        results.append(done.drop("_found"))
+        if final:
+            break
+        resolved = done.select(*keys, "sat_no").distinct()
+        pending = pending.join(resolved, [*keys, "sat_no"], "left_anti")
+        pending = store_ranked(pending)
+        if pending.isEmpty():
+            break
+        radius = min(radius * growth, covering)
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select(*keys, "sat_no", F.col("nb_rank").cast("int").alias("nb_rank"), "nb_sat_no", "distance_km")
+
+
+def _ranked_all_pairs(points: DataFrame, keys: list[str], k: int) -> DataFrame:
+    ordered = distance_matrix(points, keys).where(F.col("sat_a") != F.col("sat_b"))
     w = Window.partitionBy(*keys, "sat_a").orderBy("distance_km", "sat_b")
     ranked = ordered.select("*", F.row_number().over(w).alias("nb_rank")).where(F.col("nb_rank") <= k)
     return ranked.select(
@@ -140,6 +223,13 @@ def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, fanout: i
     )
 
 
+def store_ranked(df: DataFrame) -> DataFrame:
+    """Write an input or intermediate of the neighbour search to the shared folder and read it back."""
+    from orbitkit.session import store_table
+
+    return store_table(df, "neighbours")
+
+
 def closest_approach(passes: DataFrame, keys_without_step: list[str], step: str = "seq_no") -> DataFrame:
     """Per pair, the nearest of its close samples (ties: earliest step) and how many samples are close."""
     best = F.min_by(F.struct(step, "ts"), F.struct("distance_km", step))

@@ -199,7 +199,7 @@ def run_request(spark: SparkSession, cat: DataFrame, job: str, start: _dt.dateti
 def _points(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     t = read_table(spark, data_dir, "tracks")
     if run is not None:
-        t = t.where(TR.run_of(F.col("file_name")) == run)
+        t = TR.lines_of_run(t, run)
     return TR.track_points(t)
 
 

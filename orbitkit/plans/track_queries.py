@@ -79,7 +79,7 @@ def others_at_step(spark: SparkSession, data_dir: str, sat_no: int = 99999, seq_
 
 def preview_positions(spark: SparkSession, data_dir: str, run: str = "tracks/run-00", n: int = 20) -> DataFrame:
     """The first ``n`` positions of one run in object and step order."""
-    t = _tracks(spark, data_dir).where(TR.run_of(F.col("file_name")) == run)
+    t = TR.lines_of_run(_tracks(spark, data_dir), run)
     s = TR.track_samples(t)
     return first_n(s.select("sat_no", "name", "seq_no", "x_km", "y_km", "z_km"), ["sat_no", "seq_no"], n)
 

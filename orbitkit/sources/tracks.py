@@ -54,6 +54,15 @@ def run_of(file_name):
     return F.substring_index(file_name, "/", 2)
 
 
+def lines_of_run(tracks: DataFrame, run: str) -> DataFrame:
+    """Track lines of one export run.
+
+    The prefix test on ``file_name`` reaches the Parquet scan as a pushed
+    filter; the exact run comparison follows it.
+    """
+    return tracks.where(F.col("file_name").startswith(run + "/") & (run_of(F.col("file_name")) == run))
+
+
 def parse_track_lines(tracks: DataFrame) -> DataFrame:
     """Every line with ``run``, ``usable`` and the decoded ``sat_no``, ``name`` and ``pvt``."""
     rec = F.from_json(F.col("value"), TRACK_SCHEMA, JSON_OPTIONS)

@@ -95,7 +95,9 @@ def test_edge_cases(spark):
     assert zero == {(3, 4)}
 
 
-def test_nearest_neighbours_ranks(cloud):
+@pytest.mark.parametrize("all_pairs_limit", [P.KNN_ALL_PAIRS_MAX_POINTS, 0], ids=["all-pairs", "radius-search"])
+def test_nearest_neighbours_ranks(cloud, monkeypatch, all_pairs_limit):
+    monkeypatch.setattr(P, "KNN_ALL_PAIRS_MAX_POINTS", all_pairs_limit)
     nn = P.nearest_neighbours(cloud.where("seq_no = 0"), ["seq_no"], k=3)
     pdf = cloud.where("seq_no = 0").toPandas()
     xyz = pdf[["x_km", "y_km", "z_km"]].to_numpy()
