@@ -107,7 +107,7 @@ def time_grid(spark: SparkSession, start: _dt.datetime, step_sec: int, hours: fl
     n = grid_steps(step_sec, hours)
     if n > MAX_GRID_STEPS:
         raise ValueError(f"time grid of {n} steps exceeds {MAX_GRID_STEPS}")
-    start_us = int(start.timestamp() * 1_000_000) if start.tzinfo else int(start.replace(tzinfo=_dt.timezone.utc).timestamp() * 1_000_000)
+    start_us = _to_micros(start)
     return spark.range(n).select(
         F.col("id").cast("int").alias("seq_no"),
         F.timestamp_micros(F.lit(start_us) + F.col("id") * F.lit(int(step_sec) * 1_000_000)).alias("ts"),
@@ -125,20 +125,37 @@ def spread(catalog: DataFrame, partitions: int | None = None) -> DataFrame:
     return catalog.repartition(int(p), "sat_no")
 
 
-def ephemeris_teme(catalog: DataFrame, grid: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Every catalog object at every grid instant, TEME state plus ``ok``.
+def grid_rows(catalog: DataFrame, start: _dt.datetime, step_sec: int, hours: float) -> DataFrame:
+    """Every catalog row once per grid instant, with ``seq_no`` and ``ts``.
 
-    The grid is small and bounded (see :func:`time_grid`) and is broadcast;
-    the catalog side keeps its partitioning.
+    The instants are generated per row from the bounded step count, so no
+    join or broadcast is involved.
     """
-    expanded = spread(catalog, partitions).crossJoin(F.broadcast(grid))
-    return propagate(expanded)
+    n = grid_steps(step_sec, hours)
+    if n > MAX_GRID_STEPS:
+        raise ValueError(f"time grid of {n} steps exceeds {MAX_GRID_STEPS}")
+    if n == 0:
+        return catalog.select("*", F.lit(0).alias("seq_no"), F.lit(None).cast("timestamp").alias("ts")).where(F.lit(False))
+    start_us = _to_micros(start)
+    steps = catalog.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("seq_no"))
+    ts = F.timestamp_micros(F.lit(start_us) + F.col("seq_no").cast("long") * F.lit(int(step_sec) * 1_000_000))
+    return steps.withColumn("ts", ts)
+
+
+def ephemeris_teme(catalog: DataFrame, start: _dt.datetime, step_sec: int, hours: float, partitions: int | None = None) -> DataFrame:
+    """Every catalog object at every grid instant, TEME state plus ``ok``."""
+    return propagate(grid_rows(spread(catalog, partitions), start, step_sec, hours))
+
+
+def _to_micros(at: _dt.datetime) -> int:
+    if at.tzinfo is None:
+        at = at.replace(tzinfo=_dt.timezone.utc)
+    return int(round(at.timestamp() * 1_000_000))
 
 
 def states_at(catalog: DataFrame, at: _dt.datetime, partitions: int | None = None) -> DataFrame:
     """The whole catalog at one instant (TEME state plus ``ok``)."""
-    start_us = int(at.timestamp() * 1_000_000)
-    rows = spread(catalog, partitions).withColumn("ts", F.timestamp_micros(F.lit(start_us)))
+    rows = spread(catalog, partitions).withColumn("ts", F.timestamp_micros(F.lit(_to_micros(at))))
     return propagate(rows)
 
 

@@ -85,8 +85,7 @@ def snapshot(spark: SparkSession, data_dir: str, at: str = "2023-12-15T00:00:00Z
 
 def ephemeris_of(spark: SparkSession, cat: DataFrame, start: str, step_sec: int, hours: float) -> DataFrame:
     """Earth-fixed ephemeris of a catalog on a regular grid; failed samples are left out."""
-    grid = PR.time_grid(spark, PR.utc(start), step_sec, hours)
-    e = PR.ephemeris_teme(cat, grid).where("ok")
+    e = PR.ephemeris_teme(cat, PR.utc(start), step_sec, hours).where("ok")
     return FR.teme_to_earth_fixed(e).select("sat_no", "name", "seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s")
 
 
@@ -101,8 +100,7 @@ def ephemeris(spark: SparkSession, data_dir: str, start: str = DAY_START, step_s
 
 def decayed_objects(spark: SparkSession, data_dir: str, start: str = DAY_START, step_sec: int = 3600, hours: float = 24) -> DataFrame:
     """Current objects whose model fails at some grid instant, with the first failure and failure count."""
-    grid = PR.time_grid(spark, PR.utc(start), step_sec, hours)
-    e = PR.ephemeris_teme(catalog(spark, data_dir), grid)
+    e = PR.ephemeris_teme(catalog(spark, data_dir), PR.utc(start), step_sec, hours)
     radius = F.sqrt(F.col("x_km") ** 2 + F.col("y_km") ** 2 + F.col("z_km") ** 2)
     failed = e.where(~F.col("ok") | (radius < F.lit(C.EARTH_RADIUS_KM)))
     return failed.groupBy("sat_no").agg(

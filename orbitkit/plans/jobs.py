@@ -41,8 +41,7 @@ def invalid_record_count(files: DataFrame) -> DataFrame:
 
 
 def _ephemeris(spark: SparkSession, cat: DataFrame, start: _dt.datetime, step_sec: int, hours: float) -> DataFrame:
-    grid = PR.time_grid(spark, start, step_sec, hours)
-    e = PR.ephemeris_teme(cat, grid).where("ok")
+    e = PR.ephemeris_teme(cat, start, step_sec, hours).where("ok")
     return FR.teme_to_earth_fixed(e).select("sat_no", "name", "seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s")
 
 

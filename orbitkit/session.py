@@ -98,8 +98,13 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(orbitkit.__file__))
     root = os.path.dirname(pkg_dir)
-    target_dir = shared_dir(spark, "pyfiles")
-    os.makedirs(target_dir, exist_ok=True)
+    root_dir = ensure_checkpoint_dir(spark)
+    if "://" in root_dir and not root_dir.startswith("file:"):
+        # The shared folder is remote; addPyFile serves a driver-side copy to the executors.
+        target_dir = tempfile.mkdtemp(prefix="orbitkit-pyfiles-")
+    else:
+        target_dir = shared_dir(spark, "pyfiles").removeprefix("file:")
+        os.makedirs(target_dir, exist_ok=True)
     target = os.path.join(target_dir, "orbitkit.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(pkg_dir):
