@@ -223,12 +223,8 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference statements of what the validation and catalog queries return,
 # over the input tables registered as views under their own names.
 
-VALID_SETS_CTE = r"""
-s0 AS (
-  SELECT DISTINCT ON (set_id) set_id, source, fetched_at, line0,
-    regexp_replace(line1, '\s+$', '') AS l1, regexp_replace(line2, '\s+$', '') AS l2
-  FROM element_sets
-),
+# Checks over a relation s0 holding raw lines as l1, l2 (trailing white space removed) and line0.
+ELEMENT_CHECKS_CTE = r"""
 s1 AS (
   SELECT *,
     CASE WHEN regexp_matches(substr(l1, 69, 1), '^[0-9]$')
@@ -272,14 +268,26 @@ s2 AS (
       ) THEN 'field'
     END AS reason
   FROM s1
+)
+"""
+
+# Epoch instant of a checked row, from its epoch year and day fields.
+EPOCH_SQL = r"""make_timestamptz(CASE WHEN CAST(f_epoch_year AS INTEGER) >= 57 THEN 1900 ELSE 2000 END + CAST(f_epoch_year AS INTEGER), 1, 1, 0, 0, 0, 'UTC')
+      + to_microseconds(CAST((CAST(split_part(f_epoch_day, '.', 1) AS BIGINT) - 1) * 86400000000
+          + round(CAST('0.' || split_part(f_epoch_day, '.', 2) || '0' AS DECIMAL(38, 18)) * 86400000000) AS BIGINT))"""
+
+VALID_SETS_CTE = r"""
+s0 AS (
+  SELECT DISTINCT ON (set_id) set_id, source, fetched_at, line0,
+    regexp_replace(line1, '\s+$', '') AS l1, regexp_replace(line2, '\s+$', '') AS l2
+  FROM element_sets
 ),
+""" + ELEMENT_CHECKS_CTE + r""",
 valid_sets AS (
   SELECT set_id, fetched_at, line0, l1 AS line1, l2 AS line2,
     CAST(substr(l1, 3, 5) AS INTEGER) AS sat_no,
     regexp_replace(substr(line0, 2), '^\s+|\s+$', '', 'g') AS name,
-    make_timestamptz(CASE WHEN CAST(f_epoch_year AS INTEGER) >= 57 THEN 1900 ELSE 2000 END + CAST(f_epoch_year AS INTEGER), 1, 1, 0, 0, 0, 'UTC')
-      + to_microseconds(CAST((CAST(split_part(f_epoch_day, '.', 1) AS BIGINT) - 1) * 86400000000
-          + round(CAST('0.' || split_part(f_epoch_day, '.', 2) || '0' AS DECIMAL(38, 18)) * 86400000000) AS BIGINT)) AS epoch_ts,
+    """ + EPOCH_SQL + r""" AS epoch_ts,
     CAST(f_mm AS DOUBLE) AS mean_motion_rev_day, CAST('0.' || f_ecc AS DOUBLE) AS eccentricity
   FROM s2 WHERE reason IS NULL
 ),
@@ -315,6 +323,14 @@ SELECT sat_no, period_min, a_km, a_km * (1 - e) - 6378.135 AS perigee_km, a_km *
 FROM o
 """
 
+ELEMENT_FEED_INGEST_SQL = "WITH " + VALID_SETS_CTE + r"""
+SELECT s2.set_id,
+  CASE WHEN regexp_matches(trim(substr(s2.l1, 3, 5)), '^[0-9]+$') THEN CAST(trim(substr(s2.l1, 3, 5)) AS INTEGER) END AS sat_no,
+  regexp_replace(substr(s2.line0, 2), '^\s+|\s+$', '', 'g') AS name,
+  v.epoch_ts, s2.fetched_at, s2.source, s2.reason IS NULL AS valid
+FROM s2 LEFT JOIN valid_sets v ON s2.set_id = v.set_id
+"""
+
 DUPLICATE_ELEMENT_SETS_SQL = r"""
 WITH r AS (
   SELECT regexp_replace(line1, '\s+$', '') AS line1, regexp_replace(line2, '\s+$', '') AS line2, set_id, fetched_at
