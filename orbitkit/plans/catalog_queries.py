@@ -323,6 +323,52 @@ SELECT sat_no, period_min, a_km, a_km * (1 - e) - 6378.135 AS perigee_km, a_km *
 FROM o
 """
 
+INT_RE = r"'^[+-]?[0-9]+$'"
+DOUBLE_RE = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+EXPONENT_RE = r"'^([+-]?)\.?([0-9]+)([+-][0-9])$'"
+
+
+def _int_sql(f: str) -> str:
+    return f"CASE WHEN regexp_matches({f}, {INT_RE}) THEN CAST({f} AS INTEGER) END"
+
+
+def _double_sql(f: str) -> str:
+    return f"CASE WHEN regexp_matches({f}, {DOUBLE_RE}) THEN CAST({f} AS DOUBLE) END"
+
+
+def _exponent_sql(f: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({f}, {EXPONENT_RE}) THEN CAST(regexp_extract({f}, {EXPONENT_RE}, 1) || '0.' || "
+        f"regexp_extract({f}, {EXPONENT_RE}, 2) AS DOUBLE) * pow(10.0, CAST(regexp_extract({f}, {EXPONENT_RE}, 3) AS DOUBLE)) END"
+    )
+
+
+PARSE_ELEMENT_SETS_SQL = "WITH " + VALID_SETS_CTE + f"""
+SELECT set_id,
+  regexp_replace(substr(line0, 2), '^\\s+|\\s+$', '', 'g') AS name,
+  CASE WHEN regexp_matches(trim(substr(l1, 3, 5)), '^[0-9]+$') THEN CAST(trim(substr(l1, 3, 5)) AS INTEGER) END AS sat_no,
+  nullif(trim(substr(l1, 8, 1)), '') AS classification,
+  {_int_sql("f_ly")} AS launch_year,
+  {_int_sql("f_ln")} AS launch_no,
+  nullif(trim(substr(l1, 15, 3)), '') AS launch_piece,
+  CASE WHEN regexp_matches(f_epoch_year, {INT_RE}) AND regexp_matches(f_epoch_day, '^[0-9]{{1,3}}(\\.[0-9]*)?$')
+    AND TRY_CAST(split_part(f_epoch_day, '.', 1) AS BIGINT) >= 1 THEN """ + EPOCH_SQL + f""" END AS epoch_ts,
+  {_double_sql("f_epoch_day")} AS epoch_day,
+  {_double_sql("f_ndot")} AS ndot,
+  {_exponent_sql("f_nddot")} AS nddot,
+  {_exponent_sql("f_bstar")} AS bstar,
+  {_int_sql("f_elno")} AS element_no,
+  {_double_sql("f_inc")} AS inclination_deg,
+  {_double_sql("f_raan")} AS raan_deg,
+  CASE WHEN regexp_matches(f_ecc, '^[0-9]+$') THEN CAST('0.' || f_ecc AS DOUBLE) END AS eccentricity,
+  {_double_sql("f_argp")} AS arg_perigee_deg,
+  {_double_sql("f_ma")} AS mean_anomaly_deg,
+  {_double_sql("f_mm")} AS mean_motion_rev_day,
+  {_int_sql("f_rev")} AS rev_no,
+  coalesce(length(l1) = 69 AND length(l2) = 69 AND ck1 AND ck2, false) AS checksum_ok
+FROM s2
+"""
+
 ELEMENT_FEED_INGEST_SQL = "WITH " + VALID_SETS_CTE + r"""
 SELECT s2.set_id,
   CASE WHEN regexp_matches(trim(substr(s2.l1, 3, 5)), '^[0-9]+$') THEN CAST(trim(substr(s2.l1, 3, 5)) AS INTEGER) END AS sat_no,
