@@ -9,7 +9,7 @@ balanced even when one catalog number carries a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitkit.functions import elements as E
@@ -25,10 +25,6 @@ ELEMENT_COLUMNS = [
 ]
 
 
-def _both(l1: Column, l2: Column, test) -> Column:
-    return test(l1) & test(l2)
-
-
 def decode_elements(df: DataFrame, line0: str = "line0", line1: str = "line1", line2: str = "line2") -> DataFrame:
     """Add typed element fields, ``checksum_ok``, ``reason`` and ``valid`` to rows of raw lines.
 
@@ -208,9 +204,13 @@ def merge_into_catalog(existing: DataFrame | None, deliveries: DataFrame) -> Dat
 
 
 def invalid_set_counts(element_sets: DataFrame) -> DataFrame:
-    """Distinct invalid sets per source and first failed check."""
-    decoded = decode_elements(distinct_sets(element_sets))
-    counts = decoded.groupBy("source", "reason").agg(F.count("*").alias("sets"), F.max("valid").alias("_valid"))
+    """Distinct invalid sets per source and first failed check.
+
+    Copies of a set id are identical, so they share a reason; counting
+    distinct ids after decoding shuffles only three small columns.
+    """
+    decoded = decode_elements(element_sets)
+    counts = decoded.groupBy("source", "reason").agg(F.count_distinct("set_id").alias("sets"), F.max("valid").alias("_valid"))
     return counts.where(~F.col("_valid")).select("source", "reason", "sets")
 
 

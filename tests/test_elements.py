@@ -37,6 +37,7 @@ def test_iss_fields_exact(spark):
 
 
 def test_reasons_in_order(spark):
+    # Deliberately corrupted copies of the published record, made up for the test.
     bad_sum = ISS1[:68] + "0"
     other = "2 25545  51.6416 247.4627 0006703 130.5360 325.0288 15.72125391563538"
     blank_desig = ISS1[:9] + "        " + ISS1[17:]

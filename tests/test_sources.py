@@ -51,6 +51,7 @@ def _track(sat, name, samples):
 
 
 def test_tracks_keep_latest_line_and_skip_bad_ones(spark):
+    # Track lines, including blank and truncated ones, are made up for the test.
     t0 = dt.datetime(2024, 1, 1, 1, tzinfo=dt.timezone.utc)
     good = _track(5, "A", [(1.0, 2.0, 3.0, "2024-01-01T00:00:00.000Z"), ("NaN", 0.0, 0.0, "2024-01-01T04:00:00.000+03:00")])
     newer = _track(5, "A", [(9.0, 9.0, 9.0, "2024-01-01T00:00:00.000Z")])
@@ -75,6 +76,7 @@ def test_tracks_keep_latest_line_and_skip_bad_ones(spark):
 
 
 def test_history_layouts(spark):
+    # History lines, including a truncated one, are made up for the test.
     lines = [
         (1, "h/part-0", '{"_1":{"_1":5,"_2":11},"_2":[{"_1":"2024-01-01T00:00:00.000Z","_2":12.5},{"_1":"2024-01-01T01:00:00.000Z","_2":NaN}]}'),
         (2, "h/part-1", "((11,5),[(2024-01-01T03:00:00.000+03:00,1.0E-4), (2024-01-01T04:00:00.000+03:00,7.0)])"),
