@@ -5,13 +5,14 @@ the keys (for example ``run`` and ``seq_no``) name one shared instant.
 
 * All-pairs operators join on the instant keys plus a fan-out bucket: the
   left side is hashed into ``fanout`` buckets by ``sat_no`` and the right
-  side is replicated once per bucket.  One busy instant is thus spread
-  over ``fanout`` tasks instead of one, while every pair is produced
-  exactly once.
+  side is replicated once per bucket.  The bucket count is measured from
+  the largest instant, so an instant holding a large share of all points
+  is spread over many tasks, while every pair is produced exactly once.
 * Radius operators bucket space into cubic cells a little larger than the
   radius and equi-join each point's cell against the 27 cells around the
-  other point, so only nearby candidates are ever compared.  Neither side
-  is broadcast: both grow with the data.
+  other point, so only nearby candidates are ever compared; a crowded cell
+  is split into buckets the same way.  Neither side is broadcast: both grow
+  with the data.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_FANOUT = 8
+# Points per bucket aimed for when an instant (or cell) is split for a pair join.
+POINTS_PER_BUCKET = 512
+MAX_FANOUT = 4096
 # Cells are this much wider than the radius so rounding at a cell edge never loses a pair.
 CELL_MARGIN = 1.0 + 1e-9
 # Smallest cell edge (km), so a zero radius still has a positive cell.
@@ -52,10 +55,22 @@ def _pair_output(joined: DataFrame, keys: list[str], with_names: bool) -> DataFr
     return joined.select(*out)
 
 
-def _fanout_join(points: DataFrame, keys: list[str], fanout: int, condition) -> DataFrame:
+def measured_fanout(points: DataFrame, keys: list[str]) -> int:
+    """Buckets needed so the largest group of ``keys`` holds about :data:`POINTS_PER_BUCKET` left points per task.
+
+    One small aggregation measures the largest group; a group holding a
+    large share of all points is then split over many tasks.
+    """
+    largest = points.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if not largest:
+        return 1
+    return int(min(MAX_FANOUT, max(1, math.ceil(largest / POINTS_PER_BUCKET))))
+
+
+def _fanout_join(points: DataFrame, keys: list[str], fanout: int | None, condition) -> DataFrame:
     """Join points with themselves on ``keys`` with left-side hash buckets and right-side replicas."""
     packed, _ = _sides(points, keys, [])
-    fanout = max(1, int(fanout))
+    fanout = measured_fanout(points, keys) if fanout is None else max(1, int(fanout))
     left = packed.select(*keys, F.pmod(F.xxhash64("p.sat_no"), F.lit(fanout)).alias("_bucket"), F.col("p").alias("a"))
     right = packed.select(
         *keys, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(fanout - 1).cast("long"))).alias("_bucket"), F.col("p").alias("b")
@@ -66,13 +81,16 @@ def _fanout_join(points: DataFrame, keys: list[str], fanout: int, condition) ->
     return joined.where(condition) if condition is not None else joined
 
 
-def pair_distances(points: DataFrame, keys: list[str], fanout: int = DEFAULT_FANOUT, with_names: bool = True) -> DataFrame:
-    """Every unordered pair (sat_a < sat_b) sharing the instant ``keys``, with its distance; no threshold."""
+def pair_distances(points: DataFrame, keys: list[str], fanout: int | None = None, with_names: bool = True) -> DataFrame:
+    """Every unordered pair (sat_a < sat_b) sharing the instant ``keys``, with its distance; no threshold.
+
+    Without ``fanout`` the bucket count is measured from the largest instant.
+    """
     joined = _fanout_join(points, keys, fanout, F.col("a.sat_no") < F.col("b.sat_no"))
     return _pair_output(joined, keys, with_names)
 
 
-def distance_matrix(points: DataFrame, keys: list[str], fanout: int = DEFAULT_FANOUT, with_names: bool = False) -> DataFrame:
+def distance_matrix(points: DataFrame, keys: list[str], fanout: int | None = None, with_names: bool = False) -> DataFrame:
     """Every ordered pair sharing the instant ``keys``, self-pairs included at distance 0."""
     joined = _fanout_join(points, keys, fanout, None)
     return _pair_output(joined, keys, with_names)
@@ -82,13 +100,17 @@ def _cell(c: str, size: float) -> Column:
     return F.floor(F.col(c) / F.lit(size)).cast("long")
 
 
-def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: float, condition=None) -> DataFrame:
+def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: float, condition=None, fanout: int | None = None) -> DataFrame:
     """Pairs (a from ``left``, b from ``right``) at the same instant within ``max_km``, as struct columns a and b.
 
     Space is bucketed into cubes a little wider than the radius; each
     right point is replicated into the 27 cells around it and the sides
     are equi-joined on (instant, cell), so only neighbouring points are
     compared.  ``condition`` filters candidate pairs before the distance.
+
+    A crowded cell is split like a busy instant: left points are hashed into
+    ``fanout`` buckets (measured from the most crowded cell when not given)
+    and right points are replicated per bucket.
     """
     size = max(float(max_km), MIN_CELL_KM) * CELL_MARGIN
 
@@ -101,32 +123,37 @@ def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: flo
 
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     lhs = cells(left, "a")
+    if fanout is None:
+        fanout = measured_fanout(lhs, [*keys, "_cx", "_cy", "_cz"])
+    fanout = max(1, int(fanout))
+    lhs = lhs.withColumn("_bucket", F.pmod(F.xxhash64("a.sat_no"), F.lit(fanout)))
     rhs = (
         cells(right, "b")
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(fanout - 1).cast("long"))).alias("_bucket"))
         .select("*", F.explode(offsets).alias("_dx"))
         .select("*", F.explode(offsets).alias("_dy"))
         .select("*", F.explode(offsets).alias("_dz"))
         .select(
-            *keys, "b",
+            *keys, "b", "_bucket",
             (F.col("_cx") + F.col("_dx")).alias("_cx"),
             (F.col("_cy") + F.col("_dy")).alias("_cy"),
             (F.col("_cz") + F.col("_dz")).alias("_cz"),
         )
     )
-    cond = [lhs[k].eqNullSafe(rhs[k]) for k in keys] + [lhs[c] == rhs[c] for c in ("_cx", "_cy", "_cz")]
+    cond = [lhs[k].eqNullSafe(rhs[k]) for k in keys] + [lhs[c] == rhs[c] for c in ("_cx", "_cy", "_cz", "_bucket")]
     joined = lhs.join(rhs, cond).select(*[lhs[k].alias(k) for k in keys], "a", "b")
     if condition is not None:
         joined = joined.where(condition)
     return joined.where(distance_km("a", "b") <= F.lit(float(max_km)))
 
 
-def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names: bool = True) -> DataFrame:
+def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names: bool = True, fanout: int | None = None) -> DataFrame:
     """Unordered pairs (sat_a < sat_b) at or under ``max_km`` at the same instant.
 
     Each pair appears once per instant.  Rows with non-finite coordinates
     must be removed by the caller (they have no cell).
     """
-    joined = radius_pairs(points, points, keys, max_km, F.col("a.sat_no") < F.col("b.sat_no"))
+    joined = radius_pairs(points, points, keys, max_km, F.col("a.sat_no") < F.col("b.sat_no"), fanout)
     return _pair_output(joined, keys, with_names)
 
 

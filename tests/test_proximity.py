@@ -74,6 +74,17 @@ def test_results_do_not_depend_on_fanout(cloud):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
+def test_crowded_cell_split_gives_same_pairs(cloud):
+    one = P.close_passes(cloud, ["seq_no"], 300.0, fanout=1).select("seq_no", "sat_a", "sat_b", "distance_km")
+    split = P.close_passes(cloud, ["seq_no"], 300.0, fanout=6).select("seq_no", "sat_a", "sat_b", "distance_km")
+    assert sorted(one.collect()) == sorted(split.collect())
+
+
+def test_measured_fanout_splits_large_instants(spark):
+    big = spark.range(5000).select(F.lit(0).alias("seq_no"), F.col("id").cast("int").alias("sat_no"))
+    assert P.measured_fanout(big, ["seq_no"]) == 10
+
+
 def test_no_cartesian_product_in_plans(cloud):
     for df in (P.close_passes(cloud, ["seq_no"], 10.0), P.pair_distances(cloud, ["seq_no"])):
         plan = df._jdf.queryExecution().executedPlan().toString()
