@@ -70,7 +70,9 @@ def pair_history_run(spark: SparkSession, cat: DataFrame, start: _dt.datetime, s
 def pair_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame, propagate hourly over 2024-01-01, and write each pair's distance history nearest first."""
     out = shared_dir(spark, "pair-history-job")
-    return pair_history_run(spark, file_catalog(_files(spark, data_dir)), PR.utc("2024-01-01T00:00:00Z"), 3600, 24, out)
+    files = _files(spark, data_dir)
+    invalid_record_count(files).write.parquet(f"{out}-metrics")
+    return pair_history_run(spark, file_catalog(files), PR.utc("2024-01-01T00:00:00Z"), 3600, 24, out)
 
 
 def close_pass_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, max_km: float, out: str) -> DataFrame:

@@ -78,6 +78,23 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     return out.withColumn("parsed", F.coalesce(complete, F.lit(False)))
 
 
+def read_history_folder(spark, path: str) -> DataFrame:
+    """Every line of every part file under ``path`` as rows of (line_id, file_name, value).
+
+    Line ids hash the file name, the split start and the row position, so
+    they are unique within a read and repeat while the files and the split
+    size stay the same.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    line_id = F.xxhash64("file_name", "_block", "_pos")
+    return raw.select(line_id.alias("line_id"), "file_name", "value")
+
+
 def read_histories(lines: DataFrame) -> DataFrame:
     """Fully parsed lines, each ``line_id`` once: line_id, sat_a, sat_b, samples in written order."""
     parsed = parse_history_lines(lines.dropDuplicates(["line_id"]))

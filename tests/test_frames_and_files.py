@@ -68,3 +68,20 @@ def test_histories_round_trip(spark, scratch):
     assert (back[1].sat_a, back[1].sat_b) == (11, 5)
     assert back[1].samples[0].distance_km == 1.0e-4 and math.isnan(back[1].samples[1].distance_km)
     assert back[2].samples == []
+
+
+def test_history_folder_reader_reads_every_part_file(spark, scratch):
+    from orbitkit.sources import histories as H
+
+    # Made-up history lines in both layouts, one of them truncated.
+    lines = [
+        "((5,11),[(2024-01-01T00:00:00.000Z,1.5)])",
+        '{"_1":{"_1":3,"_2":4},"_2":[{"_1":"2024-01-01T00:00:00.000Z","_2":2.5}]}',
+        "((5,11),[(2024-01-01T00:00",
+    ]
+    path = os.path.join(scratch, "histories")
+    spark.createDataFrame([(v,) for v in lines], "value string").repartition(3).write.text(path)
+    raw = H.read_history_folder(spark, path)
+    assert raw.count() == 3 and raw.select("line_id").distinct().count() == 3
+    parsed = H.read_histories(raw)
+    assert sorted((r.sat_a, r.sat_b) for r in parsed.collect()) == [(3, 4), (5, 11)]
