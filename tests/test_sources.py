@@ -101,3 +101,19 @@ def test_history_layouts(spark):
     assert hours == [0, 1, 2]
     assert dists[:2] == [1.0e-4, 7.0] and dists[2] != dists[2]
     assert m.n_samples == 3
+
+
+def test_catalog_folder_reader(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "catalogs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write(ISS0 + "\r\n" + ISS1 + "\r\n" + ISS2 + "\r\n")
+    with open(os.path.join(folder, "b.txt"), "w", newline="") as f:
+        f.write(ISS1 + "\n" + ISS2)  # no name line, no final newline
+    files = CT.read_catalog_folder(spark, folder)
+    assert files.count() == 2
+    records = CT.validate_records(CT.frame_records(files)).collect()
+    assert len(records) == 2 and all(r.valid for r in records)
+    assert sorted(r.line0 is None for r in records) == [False, True]
