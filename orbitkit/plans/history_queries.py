@@ -30,11 +30,14 @@ def history_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fully parsed history line with its ids in written order, samples and text report.
 
     The counts of lines that parse and that do not are recorded in an
-    intake metrics table under the shared folder.
+    intake metrics table, and the reports are written as text, both under
+    the shared folder.
     """
     lines = history_lines(spark, data_dir)
     history_parse_counts(lines).write.parquet(shared_dir(spark, "history-reader-metrics"))
-    return history_report(H.read_histories(lines))
+    report = history_report(H.read_histories(lines))
+    FS.write_lines(report, shared_dir(spark, "history-reports"), column="report")
+    return report
 
 
 def history_parse_counts(lines: DataFrame) -> DataFrame:
