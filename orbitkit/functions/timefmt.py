@@ -41,3 +41,9 @@ def parse_instant(text: Column) -> Column:
 def format_instant_utc(ts: Column) -> Column:
     """Format a timestamp as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC."""
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), UTC_MILLIS_FORMAT)
+
+
+def shift_instant(ts: Column, days: int = 0, hours: int = 0, seconds: float = 0.0) -> Column:
+    """Move an instant by whole days, hours and (fractional) seconds, exactly in microseconds."""
+    micros = int(round(((days * 24 + hours) * 3600 + seconds) * 1_000_000))
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros))

@@ -157,6 +157,16 @@ def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names:
     return _pair_output(joined, keys, with_names)
 
 
+def within_distance(pairs: DataFrame, max_km: float) -> DataFrame:
+    """Pairs at or under ``max_km``; NaN distances never qualify."""
+    return pairs.where(~F.isnan("distance_km") & (F.col("distance_km") <= F.lit(float(max_km))))
+
+
+def sort_by_distance(pairs: DataFrame, keys_after: list[str] | None = None) -> DataFrame:
+    """Pairs in one global order: distance ascending (NaN last), then sat_a, sat_b and ``keys_after``."""
+    return pairs.orderBy("distance_km", "sat_a", "sat_b", *(keys_after or []))
+
+
 def distances_from(points: DataFrame, keys: list[str], target_sat_no: int) -> DataFrame:
     """Distance from one target object (chosen by number) to every other object at each shared instant.
 

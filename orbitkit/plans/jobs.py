@@ -78,9 +78,7 @@ def pair_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_pass_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, max_km: float, out: str) -> DataFrame:
     """Propagate at one instant, stage one-sample tracks as JSON, read the folder back and report pairs within ``max_km``."""
     e = _ephemeris(spark, cat, at, 3600, 1)
-    tracks = e.groupBy("sat_no", "name").agg(
-        F.array_sort(F.collect_list(F.struct("seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s"))).alias("pvt")
-    )
+    tracks = TR.nest_tracks(e, ["sat_no", "name"])
     staged = f"{out}/tracks"
     FS.write_tracks(tracks, staged, by_run=False)
     back = FS.read_tracks(spark, staged)
@@ -128,9 +126,7 @@ def track_export_run(
     """One nested track per kept object (empty when nothing propagates), written as JSON lines."""
     PR.grid_steps(step_sec, hours)
     e = _ephemeris(spark, cat, start, step_sec, hours)
-    samples = e.groupBy("sat_no").agg(
-        F.array_sort(F.collect_list(F.struct("seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s"))).alias("pvt")
-    )
+    samples = TR.nest_tracks(e, ["sat_no"])
     tracks = cat.select("sat_no", "name").join(samples, "sat_no", "left").select(
         "sat_no", "name", F.coalesce("pvt", F.array().cast(TR.SAMPLE_TYPE)).alias("pvt")
     )
@@ -168,7 +164,7 @@ def state_report_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, out:
 
 def state_report_job(spark: SparkSession, data_dir: str, now: str = "2024-01-22T04:00:00Z") -> DataFrame:
     """State report at ``now`` minus 21 days 4 hours."""
-    at = PR.utc(now) - _dt.timedelta(days=21, hours=4)
+    at = PR.utc(now) - _dt.timedelta(days=21, hours=4)  # the report instant: now minus 21 days 4 hours
     out = shared_dir(spark, "state-report-job")
     return state_report_run(spark, file_catalog(_files(spark, data_dir)), at, out)
 

@@ -116,6 +116,16 @@ def latest_tracks(tracks: DataFrame) -> DataFrame:
     )
 
 
+def nest_tracks(samples: DataFrame, keys: list[str]) -> DataFrame:
+    """Collect flat samples into one track per ``keys``, samples sorted by step.
+
+    The inverse of :func:`flatten_tracks`.  A track is one object's samples
+    of one grid, bounded by the grid's step count.
+    """
+    sample = F.struct("seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s")
+    return samples.groupBy(*keys).agg(F.array_sort(F.collect_list(sample)).alias("pvt"))
+
+
 def flatten_tracks(nested: DataFrame) -> DataFrame:
     """One row per sample of nested tracks: run, sat_no, name, seq_no, ts, x, y, z, speed."""
     keys = [c for c in ("run", "sat_no", "name") if c in nested.columns]

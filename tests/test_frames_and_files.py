@@ -85,3 +85,21 @@ def test_history_folder_reader_reads_every_part_file(spark, scratch):
     assert raw.count() == 3 and raw.select("line_id").distinct().count() == 3
     parsed = H.read_histories(raw)
     assert sorted((r.sat_a, r.sat_b) for r in parsed.collect()) == [(3, 4), (5, 11)]
+
+
+def test_nest_and_flatten_round_trip(spark):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "A", 1, t0 + dt.timedelta(hours=1), 1.0, 2.0, 3.0, 7.0), (1, "A", 0, t0, 4.0, 5.0, 6.0, 7.1), (2, None, 0, t0, 0.0, 0.0, 0.0, 3.0)]
+    flat = spark.createDataFrame(rows, "sat_no int, name string, seq_no int, ts timestamp, x_km double, y_km double, z_km double, speed_km_s double")
+    nested = TR.nest_tracks(flat, ["sat_no", "name"])
+    assert [s.seq_no for s in nested.where("sat_no = 1").first().pvt] == [0, 1]
+    back = TR.flatten_tracks(nested).select(*flat.columns)
+    assert sorted(back.collect()) == sorted(flat.collect())
+
+
+def test_shift_instant_is_exact(spark):
+    from orbitkit.functions.timefmt import shift_instant
+
+    t0 = dt.datetime(2024, 1, 22, 4, tzinfo=dt.timezone.utc)
+    got = spark.createDataFrame([(t0,)], "ts timestamp").select(shift_instant(F.col("ts"), days=-21, hours=-4).alias("t")).first().t
+    assert got.replace(tzinfo=dt.timezone.utc) == dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
