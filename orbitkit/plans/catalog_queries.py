@@ -219,8 +219,8 @@ def current_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, root)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Reference statements of what the validation and catalog queries return,
+# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# Statements of what the validation and catalog queries return,
 # over the input tables registered as views under their own names.
 
 # Checks over a relation s0 holding raw lines as l1, l2 (trailing white space removed) and line0.

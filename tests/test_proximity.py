@@ -1,7 +1,7 @@
 """Pair joins on an exact point cloud derived from ``part`` and ``nation``.
 
 Coordinates are multiples of 1/8 km, so squared distances are exact and a
-NumPy brute force is an exact reference.
+NumPy brute force gives the exact answer.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Track queries on the stored tracks table against a plain-Python brute force.
 
-The reference parses each line with the standard ``json`` module (which
+The brute force parses each line with the standard ``json`` module (which
 accepts bare NaN), keeps the last-written usable line per run and object,
 and compares every pair of points directly.
 """
@@ -32,7 +32,7 @@ def _usable(value):
 
 
 @pytest.fixture(scope="module")
-def reference(spark, data_root):
+def brute_force(spark, data_root):
     rows = read_table(spark, os.path.join(data_root, "sf0.01"), "tracks").collect()
     lines = {r.line_id: r for r in rows}
     kept = {}
@@ -59,8 +59,8 @@ def reference(spark, data_root):
     return counts, kept, points
 
 
-def test_count_objects(spark, data_root, reference):
-    counts, kept, _ = reference
+def test_count_objects(spark, data_root, brute_force):
+    counts, kept, _ = brute_force
     got = {r.run: r for r in Q.count_objects(spark, os.path.join(data_root, "sf0.01")).collect()}
     assert set(got) == set(counts)
     for run, c in counts.items():
@@ -69,8 +69,8 @@ def test_count_objects(spark, data_root, reference):
 
 
 @pytest.mark.parametrize("max_km", [10.0, 100.0])
-def test_close_passes(spark, data_root, reference, max_km):
-    _, _, points = reference
+def test_close_passes(spark, data_root, brute_force, max_km):
+    _, _, points = brute_force
     want = set()
     for (run, seq), pts in points.items():
         for (a, pa), (b, pb) in itertools.combinations(sorted(pts), 2):
@@ -80,8 +80,8 @@ def test_close_passes(spark, data_root, reference, max_km):
     assert got == want and len(want) > 0
 
 
-def test_pair_distance_count(spark, data_root, reference):
-    _, _, points = reference
+def test_pair_distance_count(spark, data_root, brute_force):
+    _, _, points = brute_force
     n = sum(len(p) * (len(p) - 1) // 2 for p in points.values())
     assert Q.pair_distances(spark, os.path.join(data_root, "sf0.01")).count() == n
 
@@ -94,8 +94,8 @@ def test_ranked_close_passes_are_dense(spark, data_root):
     assert keys == sorted(keys)
 
 
-def test_latest_tracks_times(spark, data_root, reference):
-    _, kept, _ = reference
+def test_latest_tracks_times(spark, data_root, brute_force):
+    _, kept, _ = brute_force
     got = {(r.run, r.sat_no): r.line_id for r in Q.latest_tracks(spark, os.path.join(data_root, "sf0.01")).collect()}
     assert got == {k: v[0][1] for k, v in kept.items()}
     assert all(isinstance(v[0][0], dt.datetime) for v in kept.values())
