@@ -205,7 +205,6 @@ def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, start_km:
     about ``4k`` neighbours are expected per point: the median distance
     from the origin times (4k / points per instant) ** (1/3).
     """
-    spark = points.sparkSession
     pts = points.select(*keys, *[c for c in POINT_COLUMNS if c in points.columns])
     largest = pts.groupBy(*keys).count().agg(F.max("count")).first()[0]
     if largest is None or largest <= KNN_ALL_PAIRS_MAX_POINTS:
