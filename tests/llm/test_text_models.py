@@ -11,7 +11,7 @@ from orbitkit.llm import language_id, toxicity
 
 #: Made-up languages and a made-up insult for each, so that tests depend on no real wording.
 SYLLABLES = {"aa": "ba be ko ru mi ta".split(), "bb": "schö ung keit lich pf tz".split(), "cc": "ção nho lha ê ux que".split()}
-INSULT = {"aa": "grumbok", "bb": "pfutzlich", "cc": "nhoque"}
+INSULT = {"aa": "grumbok", "bb": "pfutzlich", "cc": "xarnuvi"}
 
 
 def made_up(rng, lang, words):
