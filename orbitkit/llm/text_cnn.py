@@ -81,8 +81,12 @@ class TextCnn:
             d_biases.append(d.sum(axis=0))
         return loss, [d_embedding, *d_kernels, *d_biases, active.T @ chance, chance.sum(axis=0)]
 
-    def fit(self, batches, rate: float) -> None:
-        """Adam steps over an iterable of (ids, target) batches."""
+    def fit(self, batches, rate: float, one_sided: bool = False) -> None:
+        """Adam steps over an iterable of (ids, target) batches.
+
+        With ``one_sided`` filters can only speak for the last class: one
+        passage decides, however much text without it surrounds it.
+        """
         parameters = self.parameters()
         first = [np.zeros_like(p) for p in parameters]
         second = [np.zeros_like(p) for p in parameters]
@@ -92,6 +96,9 @@ class TextCnn:
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+            if one_sided:
+                self.output[:, :-1] = 0
+                np.maximum(self.output[:, -1], 0, out=self.output[:, -1])
 
 
 def largest(x: np.ndarray) -> np.ndarray:
