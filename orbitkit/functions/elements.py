@@ -162,4 +162,4 @@ def epoch_from_parts(year: Column, day_text: Column) -> Column:
 
 def name_from_line0(line0: Column) -> Column:
     """Object name: the name line without its first character, white space (CR included) trimmed."""
-    return F.regexp_replace(F.substring(line0, 2, 1 << 20), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.substr(line0, F.lit(2)), r"^\s+|\s+$", "")

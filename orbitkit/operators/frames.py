@@ -2,8 +2,8 @@
 
 TEME positions are rotated to an Earth-fixed frame about the z axis by
 Greenwich mean sidereal time (IAU 1982), taking UT1 as UTC and ignoring
-polar motion.  Geodetic coordinates use the WGS-84 ellipsoid with the
-closed-form solution of Heikkinen (1982), exact to well under a millimetre.
+polar motion.  Geodetic coordinates use the WGS-84 ellipsoid and Bowring's
+iteration, exact to well under a millimetre.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitkit.functions.binding import let
+
 TWO_PI = 2.0 * math.pi
 J2000_UNIX_MICROS = 946_728_000_000_000  # 2000-01-01T12:00:00Z
 MICROS_PER_CENTURY = 36525.0 * 86_400e6
@@ -59,37 +61,33 @@ def teme_to_earth_fixed(df: DataFrame, ts_col: str = "ts") -> DataFrame:
 def geodetic(df: DataFrame) -> DataFrame:
     """Add ``lon_rad`` in [0, 2pi) east, geodetic ``lat_rad`` and ``alt_km`` above WGS-84 from Earth-fixed x, y, z.
 
-    The closed form is evaluated in a few stacked projections so every
-    intermediate is computed once per row.
+    Latitude comes from three rounds of Bowring's iteration, which settle to
+    well under a millimetre from the surface to far beyond geostationary
+    orbit.  Each round is bound once, so a filter on the result stays as
+    small as the result itself.
     """
     a, b, e2, ep2 = WGS84_A, WGS84_B, WGS84_E2, WGS84_EP2
-    c = F.col
-    x, y, z = c("x_km"), c("y_km"), c("z_km")
-    s1 = df.select("*", F.sqrt(x * x + y * y).alias("_r"), (z * z).alias("_zz"))
-    r, zz = c("_r"), c("_zz")
-    s2 = s1.select(
-        "*",
-        (F.lit(54.0 * b * b) * zz).alias("_f"),
-        (r * r + F.lit(1.0 - e2) * zz - F.lit(e2 * (a * a - b * b))).alias("_g"),
-    )
-    f_, g_ = c("_f"), c("_g")
-    s3 = s2.select("*", (F.lit(e2 * e2) * f_ * r * r / (g_ * g_ * g_)).alias("_c"))
-    s4 = s3.select("*", F.cbrt(F.lit(1.0) + c("_c") + F.sqrt(c("_c") * c("_c") + F.lit(2.0) * c("_c"))).alias("_s"))
-    s5 = s4.select("*", (c("_s") + F.lit(1.0) / c("_s") + F.lit(1.0)).alias("_k"))
-    s6 = s5.select("*", (f_ / (F.lit(3.0) * c("_k") * c("_k") * g_ * g_)).alias("_p"))
-    s7 = s6.select("*", F.sqrt(F.lit(1.0) + F.lit(2.0 * e2 * e2) * c("_p")).alias("_q"))
-    p_, q_ = c("_p"), c("_q")
-    r0 = -(p_ * F.lit(e2) * r) / (F.lit(1.0) + q_) + F.sqrt(
-        F.lit(0.5 * a * a) * (F.lit(1.0) + F.lit(1.0) / q_)
-        - p_ * F.lit(1.0 - e2) * zz / (q_ * (F.lit(1.0) + q_))
-        - F.lit(0.5) * p_ * r * r
-    )
-    s8 = s7.select("*", (r - F.lit(e2) * r0).alias("_t"))
-    t_ = c("_t")
-    s9 = s8.select("*", F.sqrt(t_ * t_ + zz).alias("_u"), F.sqrt(t_ * t_ + F.lit(1.0 - e2) * zz).alias("_v"))
-    v_ = c("_v")
-    alt = c("_u") * (F.lit(1.0) - F.lit(b * b) / (F.lit(a) * v_))
-    lat = F.atan2(z + F.lit(ep2) * (F.lit(b * b) * z / (F.lit(a) * v_)), r)
-    lon = F.pmod(F.atan2(y, x), F.lit(TWO_PI))
-    out = s9.select("*", lon.alias("lon_rad"), lat.alias("lat_rad"), alt.alias("alt_km"))
-    return out.drop("_r", "_zz", "_f", "_g", "_c", "_s", "_k", "_p", "_q", "_t", "_u", "_v")
+
+    def latitude(p: Column, reduced: Column) -> Column:
+        up = p["z"] + F.lit(ep2 * b) * F.pow(F.sin(reduced), F.lit(3.0))
+        return F.atan2(up, p["r"] - F.lit(e2 * a) * F.pow(F.cos(reduced), F.lit(3.0)))
+
+    def reduced(lat: Column) -> Column:
+        return F.atan2(F.lit(b) * F.sin(lat), F.lit(a) * F.cos(lat))
+
+    def position(p: Column, lat: Column) -> Column:
+        # The projection on the normal also holds on the polar axis.
+        sine = F.sin(lat)
+        alt = p["r"] * F.cos(lat) + p["z"] * sine - F.lit(a) * F.sqrt(F.lit(1.0) - F.lit(e2) * sine * sine)
+        return F.struct(lat.alias("lat"), alt.alias("alt"))
+
+    def solve(p: Column) -> Column:
+        first = F.atan2(F.lit(a) * p["z"], F.lit(b) * p["r"])
+        second = let(first, lambda t: reduced(latitude(p, t)))
+        third = let(second, lambda t: reduced(latitude(p, t)))
+        return let(let(third, lambda t: latitude(p, t)), lambda lat: position(p, lat))
+
+    x, y, z = F.col("x_km"), F.col("y_km"), F.col("z_km")
+    found = let(F.struct(F.sqrt(x * x + y * y).alias("r"), z.alias("z")), solve)
+    out = df.select("*", F.pmod(F.atan2(y, x), F.lit(TWO_PI)).alias("lon_rad"), found.alias("_geodetic"))
+    return out.select("*", F.col("_geodetic.lat").alias("lat_rad"), F.col("_geodetic.alt").alias("alt_km")).drop("_geodetic")

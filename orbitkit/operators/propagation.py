@@ -23,8 +23,8 @@ ELEMENT_INPUTS = [
     "mean_anomaly_deg", "mean_motion_rev_day", "raan_deg",
 ]
 STATE_FIELDS = ["x_km", "y_km", "z_km", "vx_km_s", "vy_km_s", "vz_km_s"]
-# Largest time grid accepted; grids are broadcast, so their size must stay bounded.
-MAX_GRID_STEPS = 1_000_000
+# Grid instants generated from one row at a time; longer grids are made of several blocks.
+GRID_BLOCK_STEPS = 100_000
 
 
 def _micros(arr: pa.Array) -> np.ndarray:
@@ -105,8 +105,6 @@ def grid_steps(step_sec: int, hours: float) -> int:
 def time_grid(spark: SparkSession, start: _dt.datetime, step_sec: int, hours: float) -> DataFrame:
     """Instants ``start + k * step_sec`` for k in 0..n-1 as (seq_no int, ts timestamp)."""
     n = grid_steps(step_sec, hours)
-    if n > MAX_GRID_STEPS:
-        raise ValueError(f"time grid of {n} steps exceeds {MAX_GRID_STEPS}")
     start_us = _to_micros(start)
     return spark.range(n).select(
         F.col("id").cast("int").alias("seq_no"),
@@ -128,16 +126,16 @@ def spread(catalog: DataFrame, partitions: int | None = None) -> DataFrame:
 def grid_rows(catalog: DataFrame, start: _dt.datetime, step_sec: int, hours: float) -> DataFrame:
     """Every catalog row once per grid instant, with ``seq_no`` and ``ts``.
 
-    The instants are generated per row from the bounded step count, so no
-    join or broadcast is involved.
+    The instants are generated per row, in blocks so that no long grid is
+    ever held as one array; no join or broadcast is involved.
     """
     n = grid_steps(step_sec, hours)
-    if n > MAX_GRID_STEPS:
-        raise ValueError(f"time grid of {n} steps exceeds {MAX_GRID_STEPS}")
     if n == 0:
         return catalog.select("*", F.lit(0).alias("seq_no"), F.lit(None).cast("timestamp").alias("ts")).where(F.lit(False))
     start_us = _to_micros(start)
-    steps = catalog.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("seq_no"))
+    blocks = catalog.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1), F.lit(GRID_BLOCK_STEPS))).alias("_first"))
+    last = F.least(F.col("_first") + GRID_BLOCK_STEPS - 1, F.lit(n - 1))
+    steps = blocks.select("*", F.explode(F.sequence(F.col("_first"), last)).alias("seq_no")).drop("_first")
     ts = F.timestamp_micros(F.lit(start_us) + F.col("seq_no").cast("long") * F.lit(int(step_sec) * 1_000_000))
     return steps.withColumn("ts", ts)
 
@@ -178,13 +176,34 @@ def _positions(elements: list[np.ndarray], t_us: np.ndarray, reps: int):
     return r, err
 
 
+#: Seconds on either side of a minimum at which squared distance is sampled for its last refinement.
+FIT_SECONDS = np.linspace(-4.0, 4.0, 9)
+FIT = np.linalg.pinv(np.vander(FIT_SECONDS, 5, increasing=True))
+
+
+def fitted_minimum(squared: np.ndarray) -> np.ndarray:
+    """Seconds from the middle sample to the least squared distance, by a fourth-degree fit over all samples.
+
+    Next to a minimum, distances are equal to rounding; a fit over seconds
+    still sees where it lies.
+    """
+    c = (FIT @ squared.T)[:, :, None]
+    t = np.zeros((squared.shape[0], 1))
+    for _ in range(6):
+        slope = c[1] + 2 * c[2] * t + 3 * c[3] * t**2 + 4 * c[4] * t**3
+        bend = 2 * c[2] + 6 * c[3] * t + 12 * c[4] * t**2
+        t = np.clip(t - np.where(bend > 0, slope / np.where(bend > 0, bend, 1), np.sign(slope)), -8, 8)
+    return t[:, 0]
+
+
 def closest_approach_batch(batch: pa.RecordBatch, window_s: float, scan_step_s: float, chunk: int = 256) -> pa.RecordBatch:
     """For each (pair, instant) row, the instant of least distance within +-``window_s``.
 
-    The window is scanned at ``scan_step_s`` (the instant itself is a scan
-    point, so the result never exceeds the sample distance), then the best
-    bracket is refined by golden-section search to well under a millisecond.
-    Rows whose objects fail anywhere in the scan keep the best valid point.
+    The window is scanned at ``scan_step_s``.  Every local minimum of the
+    scan is refined, since fast objects cross far closer than the scan shows,
+    and the least distance of all wins, the earliest on ties.  The instant
+    itself is a scan point, so the result never exceeds the sample distance.
+    Where an object fails, distances count as infinite.
     """
     n = batch.num_rows
     ts_us = _micros(batch.column("ts"))
@@ -193,50 +212,40 @@ def closest_approach_batch(batch: pa.RecordBatch, window_s: float, scan_step_s:
     m = offsets.shape[0]
     tca = np.full(n, np.nan)
     miss = np.full(n, np.nan)
+
+    def distances(rows: np.ndarray, t_us: np.ndarray) -> np.ndarray:
+        """Distance of each row's pair at its own instants, a (rows, instants) array."""
+        k = t_us.shape[1]
+        ra, erra = _positions([e[rows] for e in ea], t_us.ravel(), k)
+        rb, errb = _positions([e[rows] for e in eb], t_us.ravel(), k)
+        return np.where((erra == 0) & (errb == 0), np.linalg.norm(ra - rb, axis=1), np.inf).reshape(t_us.shape)
+
     for lo in range(0, n, chunk):
-        hi = min(n, lo + chunk)
-        k = hi - lo
-        sub_a = [e[lo:hi] for e in ea]
-        sub_b = [e[lo:hi] for e in eb]
-        t = (ts_us[lo:hi, None] + offsets[None, :]).ravel()
-        ra, erra = _positions(sub_a, t, m)
-        rb, errb = _positions(sub_b, t, m)
-        d = np.linalg.norm(ra - rb, axis=1)
-        d = np.where((erra == 0) & (errb == 0), d, np.inf).reshape(k, m)
-        best = np.argmin(d, axis=1)  # first minimum: the earliest on ties
-        left = ts_us[lo:hi] + offsets[np.maximum(best - 1, 0)]
-        right = ts_us[lo:hi] + offsets[np.minimum(best + 1, m - 1)]
-        best_t = ts_us[lo:hi] + offsets[best]
-        best_d = d[np.arange(k), best]
-        gr = (np.sqrt(5.0) - 1.0) / 2.0
-        a_, b_ = left.copy(), right.copy()
-        c_ = b_ - gr * (b_ - a_)
-        d_ = a_ + gr * (b_ - a_)
-
-        def dist(tt):
-            pa_, ea_ = _positions(sub_a, tt, 1)
-            pb_, eb_ = _positions(sub_b, tt, 1)
-            dd = np.linalg.norm(pa_ - pb_, axis=1)
-            return np.where((ea_ == 0) & (eb_ == 0), dd, np.inf)
-
-        fc, fd = dist(c_), dist(d_)
-        for _ in range(60):
-            go_left = fc <= fd
-            old_c, old_d, old_fc, old_fd = c_, d_, fc, fd
-            b_ = np.where(go_left, old_d, b_)
-            a_ = np.where(go_left, a_, old_c)
-            c_ = np.where(go_left, b_ - gr * (b_ - a_), old_d)
-            d_ = np.where(go_left, old_c, a_ + gr * (b_ - a_))
-            f_new = dist(np.where(go_left, c_, d_))
-            fc = np.where(go_left, f_new, old_fd)
-            fd = np.where(go_left, old_fc, f_new)
-            if np.all(np.abs(b_ - a_) < 10.0):  # 10 microseconds
-                break
-        mid = np.round((a_ + b_) / 2.0)
-        fm = dist(mid)
-        better = fm < best_d
-        tca[lo:hi] = np.where(better, mid, best_t)
-        miss[lo:hi] = np.where(better, fm, best_d)
+        rows = np.arange(lo, min(n, lo + chunk))
+        d = distances(rows, ts_us[rows, None] + offsets)
+        best = np.argmin(d, axis=1)
+        tca[rows] = ts_us[rows] + offsets[best]
+        miss[rows] = d[np.arange(len(rows)), best]
+        row, at = np.nonzero(np.isfinite(d[:, 1:-1]) & (d[:, 1:-1] <= d[:, :-2]) & (d[:, 1:-1] <= d[:, 2:]))
+        at += 1
+        # A parabola through three scan points starts the search, fits over a few seconds end it.
+        left, middle, right = (d[row, at + k] ** 2 for k in (-1, 0, 1))
+        bend = left - 2 * middle + right
+        known = np.isfinite(bend) & (bend > 0)
+        shift = np.where(known, (left - right) / np.where(known, 2 * bend, 1), 0.0)
+        rows_of = rows[row]
+        low, high = (ts_us[rows_of] + offsets[at + k] for k in (-1, 1))
+        t = ts_us[rows_of] + offsets[at] + np.clip(shift, -1, 1) * scan_step_s * 1e6
+        for _ in range(4):
+            squared = distances(rows_of, t[:, None] + FIT_SECONDS * 1e6) ** 2
+            usable = np.isfinite(squared).all(axis=1)
+            step = fitted_minimum(np.where(usable[:, None], squared, 0))
+            t = np.clip(t + np.where(usable, step, 0) * 1e6, low, high)
+        t = np.round(t)
+        found = distances(rows_of, t[:, None])[:, 0]
+        for i in np.lexsort([t, found])[::-1]:  # the least distance is written last
+            if found[i] <= miss[rows_of[i]] + 1e-9:
+                tca[rows_of[i]], miss[rows_of[i]] = t[i], min(found[i], miss[rows_of[i]])
     arrays = list(batch.columns) + [
         pa.array(np.round(tca).astype("int64"), type=pa.int64()),
         pa.array(np.where(np.isfinite(miss), miss, np.nan), type=pa.float64()),

@@ -10,9 +10,9 @@ the keys (for example ``run`` and ``seq_no``) name one shared instant.
   is spread over many tasks, while every pair is produced exactly once.
 * Radius operators bucket space into cubic cells a little larger than the
   radius and equi-join each point's cell against the 27 cells around the
-  other point, so only nearby candidates are ever compared; a crowded cell
-  is split into buckets the same way.  Neither side is broadcast: both grow
-  with the data.
+  other point, so only nearby candidates are ever compared.  A crowded cell
+  is split by its own count and other cells are left alone.  Neither side is
+  broadcast: both grow with the data.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 # Points per bucket aimed for when an instant (or cell) is split for a pair join.
 POINTS_PER_BUCKET = 512
-MAX_FANOUT = 4096
 # Cells are this much wider than the radius so rounding at a cell edge never loses a pair.
 CELL_MARGIN = 1.0 + 1e-9
 # Smallest cell edge (km), so a zero radius still has a positive cell.
@@ -64,7 +63,7 @@ def measured_fanout(points: DataFrame, keys: list[str]) -> int:
     largest = points.groupBy(*keys).count().agg(F.max("count")).first()[0]
     if not largest:
         return 1
-    return int(min(MAX_FANOUT, max(1, math.ceil(largest / POINTS_PER_BUCKET))))
+    return max(1, math.ceil(largest / POINTS_PER_BUCKET))
 
 
 def _fanout_join(points: DataFrame, keys: list[str], fanout: int | None, condition) -> DataFrame:
@@ -100,7 +99,7 @@ def _cell(c: str, size: float) -> Column:
     return F.floor(F.col(c) / F.lit(size)).cast("long")
 
 
-def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: float, condition=None, fanout: int | None = None) -> DataFrame:
+def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: float, condition=None, bucket_points: int | None = None) -> DataFrame:
     """Pairs (a from ``left``, b from ``right``) at the same instant within ``max_km``, as struct columns a and b.
 
     Space is bucketed into cubes a little wider than the radius; each
@@ -108,11 +107,13 @@ def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: flo
     are equi-joined on (instant, cell), so only neighbouring points are
     compared.  ``condition`` filters candidate pairs before the distance.
 
-    A crowded cell is split like a busy instant: left points are hashed into
-    ``fanout`` buckets (measured from the most crowded cell when not given)
-    and right points are replicated per bucket.
+    A cell with more than :data:`POINTS_PER_BUCKET` left points is split into
+    buckets of about that many, and only right points of such a cell are
+    replicated per bucket.  ``bucket_points`` sets another bucket size.
     """
     size = max(float(max_km), MIN_CELL_KM) * CELL_MARGIN
+    bucket_points = bucket_points or POINTS_PER_BUCKET
+    cell = [*keys, "_cx", "_cy", "_cz"]
 
     def cells(points: DataFrame, name: str) -> DataFrame:
         packed, _ = _sides(points, keys, [])
@@ -121,39 +122,36 @@ def radius_pairs(left: DataFrame, right: DataFrame, keys: list[str], max_km: flo
             _cell("p.x_km", size).alias("_cx"), _cell("p.y_km", size).alias("_cy"), _cell("p.z_km", size).alias("_cz"),
         )
 
-    offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     lhs = cells(left, "a")
-    if fanout is None:
-        fanout = measured_fanout(lhs, [*keys, "_cx", "_cy", "_cz"])
-    fanout = max(1, int(fanout))
-    lhs = lhs.withColumn("_bucket", F.pmod(F.xxhash64("a.sat_no"), F.lit(fanout)))
-    rhs = (
-        cells(right, "b")
-        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(fanout - 1).cast("long"))).alias("_bucket"))
-        .select("*", F.explode(offsets).alias("_dx"))
-        .select("*", F.explode(offsets).alias("_dy"))
-        .select("*", F.explode(offsets).alias("_dz"))
-        .select(
-            *keys, "b", "_bucket",
-            (F.col("_cx") + F.col("_dx")).alias("_cx"),
-            (F.col("_cy") + F.col("_dy")).alias("_cy"),
-            (F.col("_cz") + F.col("_dz")).alias("_cz"),
-        )
-    )
+    crowded = lhs.groupBy(*cell).count().where(F.col("count") > bucket_points)
+    crowded = crowded.select(*[F.col(c).alias(f"{c}_crowded") for c in cell], F.ceil(F.col("count") / bucket_points).alias("_buckets"))
+
+    def with_buckets(points: DataFrame) -> DataFrame:
+        same = [F.col(c).eqNullSafe(F.col(f"{c}_crowded")) for c in cell]
+        return points.join(crowded, same, "left").withColumn("_buckets", F.coalesce("_buckets", F.lit(1).cast("long"))).drop(*[f"{c}_crowded" for c in cell])
+
+    lhs = with_buckets(lhs).withColumn("_bucket", F.pmod(F.xxhash64("a.sat_no"), F.col("_buckets"))).drop("_buckets")
+    offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
+    rhs = cells(right, "b")
+    for axis in ("_cx", "_cy", "_cz"):
+        rhs = rhs.withColumn("_step", F.explode(offsets)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
+    rhs = with_buckets(rhs)
+    rhs = rhs.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1))).drop("_buckets")
     cond = [lhs[k].eqNullSafe(rhs[k]) for k in keys] + [lhs[c] == rhs[c] for c in ("_cx", "_cy", "_cz", "_bucket")]
-    joined = lhs.join(rhs, cond).select(*[lhs[k].alias(k) for k in keys], "a", "b")
+    # The size estimate of a replicated side is too low; the hint keeps it from being broadcast.
+    joined = lhs.hint("merge").join(rhs, cond).select(*[lhs[k].alias(k) for k in keys], "a", "b")
     if condition is not None:
         joined = joined.where(condition)
     return joined.where(distance_km("a", "b") <= F.lit(float(max_km)))
 
 
-def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names: bool = True, fanout: int | None = None) -> DataFrame:
+def close_passes(points: DataFrame, keys: list[str], max_km: float, with_names: bool = True, bucket_points: int | None = None) -> DataFrame:
     """Unordered pairs (sat_a < sat_b) at or under ``max_km`` at the same instant.
 
     Each pair appears once per instant.  Rows with non-finite coordinates
     must be removed by the caller (they have no cell).
     """
-    joined = radius_pairs(points, points, keys, max_km, F.col("a.sat_no") < F.col("b.sat_no"), fanout)
+    joined = radius_pairs(points, points, keys, max_km, F.col("a.sat_no") < F.col("b.sat_no"), bucket_points)
     return _pair_output(joined, keys, with_names)
 
 
@@ -183,10 +181,6 @@ def distances_from(points: DataFrame, keys: list[str], target_sat_no: int) -> Da
     return joined.select(*keys, "sat_no", "name", distance_km("o", "t").alias("distance_km"))
 
 
-# Largest instant (points) ranked by one all-pairs pass; larger instants use the radius search.
-KNN_ALL_PAIRS_MAX_POINTS = 2000
-
-
 def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, start_km: float | None = None, growth: float = 4.0) -> DataFrame:
     """For each object and instant, its ``k`` nearest other objects ranked by distance, then sat_no.
 
@@ -197,19 +191,11 @@ def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, start_km:
     covers the whole point cloud, where every point is resolved.  Each
     round only joins the still unresolved points against all points.
 
-    When no instant holds more than :data:`KNN_ALL_PAIRS_MAX_POINTS`
-    points (measured first), one fanned-out all-pairs pass ranks every
-    point directly; it is exact too, and cheaper at that size.
-
     Without ``start_km`` the first radius is sized from the data so that
     about ``4k`` neighbours are expected per point: the median distance
     from the origin times (4k / points per instant) ** (1/3).
     """
-    pts = points.select(*keys, *[c for c in POINT_COLUMNS if c in points.columns])
-    largest = pts.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= KNN_ALL_PAIRS_MAX_POINTS:
-        return _ranked_all_pairs(pts, keys, k)
-    pts = store_ranked(pts)
+    pts = store_ranked(points.select(*keys, *[c for c in POINT_COLUMNS if c in points.columns]))
     norm = F.sqrt(F.col("x_km") ** 2 + F.col("y_km") ** 2 + F.col("z_km") ** 2)
     stats = pts.agg(
         F.max(F.greatest(F.abs("x_km"), F.abs("y_km"), F.abs("z_km"))).alias("m"),
@@ -217,14 +203,14 @@ def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, start_km:
         F.count("*").alias("n"),
         F.count_distinct(*keys).alias("instants"),
     ).first()
-    extent = stats["m"]
+    extent = stats["m"] or 0.0
     covering = 2.0 * math.sqrt(3.0) * float(extent) + 1.0
     w = Window.partitionBy(*keys, "sat_no").orderBy("distance_km", "nb_sat_no")
     pending = pts
     results = []
     if start_km is None:
         per_instant = max(stats["n"] / max(stats["instants"], 1), 1.0)
-        start_km = max(float(stats["median_r"]) * (4.0 * k / per_instant) ** (1.0 / 3.0), MIN_CELL_KM)
+        start_km = max(float(stats["median_r"] or 0.0) * (4.0 * k / per_instant) ** (1.0 / 3.0), MIN_CELL_KM)
     radius = float(start_km)
     while True:
         final = radius >= covering
@@ -249,16 +235,6 @@ def nearest_neighbours(points: DataFrame, keys: list[str], k: int = 3, start_km:
     return out.select(*keys, "sat_no", F.col("nb_rank").cast("int").alias("nb_rank"), "nb_sat_no", "distance_km")
 
 
-def _ranked_all_pairs(points: DataFrame, keys: list[str], k: int) -> DataFrame:
-    ordered = distance_matrix(points, keys).where(F.col("sat_a") != F.col("sat_b"))
-    w = Window.partitionBy(*keys, "sat_a").orderBy("distance_km", "sat_b")
-    ranked = ordered.select("*", F.row_number().over(w).alias("nb_rank")).where(F.col("nb_rank") <= k)
-    return ranked.select(
-        *keys, F.col("sat_a").alias("sat_no"), F.col("nb_rank").cast("int").alias("nb_rank"),
-        F.col("sat_b").alias("nb_sat_no"), "distance_km",
-    )
-
-
 def store_ranked(df: DataFrame) -> DataFrame:
     """Write an input or intermediate of the neighbour search to the shared folder and read it back."""
     from orbitkit.session import store_table

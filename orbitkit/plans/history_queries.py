@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitkit.functions.timefmt import format_instant_utc
-from orbitkit.session import shared_dir
+from orbitkit.session import shared_dir, store_table
 from orbitkit.sinks import files as FS
 from orbitkit.sources import histories as H
 from orbitkit.sources.tables import read_table
@@ -36,6 +36,7 @@ def history_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = history_lines(spark, data_dir)
     history_parse_counts(lines).write.parquet(shared_dir(spark, "history-reader-metrics"))
     report = history_report(H.read_histories(lines))
+    report = store_table(report, "report")
     FS.write_lines(report, shared_dir(spark, "history-reports"), column="report")
     return report
 

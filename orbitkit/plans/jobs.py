@@ -89,6 +89,7 @@ def close_pass_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, max_km
         F.lit(" -> "), F.col("distance_km").cast("string"), F.lit(" km"),
     )
     report = passes.select("sat_a", "sat_b", "name_a", "name_b", "ts", "distance_km", line.alias("line"))
+    report = store_table(report, "report")
     FS.write_lines(report, f"{out}/alerts")
     return report
 
@@ -110,6 +111,7 @@ def distance_matrix_run(spark: SparkSession, cat: DataFrame, start: _dt.datetime
         F.lit(" km "), F.col("distance_km").cast("string"),
     )
     report = m.select("seq_no", "ts", "sat_a", "name_a", "sat_b", "name_b", "distance_km", line.alias("line"))
+    report = store_table(report, "report")
     FS.write_lines(report, out)
     return report
 
@@ -158,6 +160,7 @@ def state_report_run(spark: SparkSession, cat: DataFrame, at: _dt.datetime, out:
     s = PR.states_at(cat, at).where("ok")
     g = FR.geodetic(FR.teme_to_earth_fixed(s))
     report = g.select("sat_no", "name", "ts", "lon_rad", "lat_rad", "alt_km", "speed_km_s", geodetic_lines(g).alias("report"))
+    report = store_table(report, "report")
     FS.write_lines(report, out, column="report")
     return report
 
@@ -222,6 +225,7 @@ def close_pass_report(spark: SparkSession, data_dir: str, max_km: float = 10.0)
     )
     report = c.select("run", "seq_no", "sat_a", "sat_b", line.alias("line"))
     out = shared_dir(spark, "close-pass-report")
+    report = store_table(report, "report")
     FS.write_lines(report, out)
     return report
 

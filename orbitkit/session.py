@@ -38,7 +38,7 @@ def local_session(app: str = "orbitkit", cores: str = "*", partitions: int = 8)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only if none is configured."""
+    """Return the shared checkpoint folder; a local session without one gets a private one."""
     sc = spark.sparkContext
     current = (
         sc.getConf().get(CHECKPOINT_KEY, None)
@@ -46,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         or sc.getCheckpointDir()
     )
     if not current:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="orbitkit-ckpt-")
         try:
             spark.conf.set(CHECKPOINT_KEY, current)

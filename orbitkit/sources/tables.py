@@ -10,18 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{data_dir}/{name}.parquet``.
 
-    A table stored as one small file scans as a single task; such a scan
-    is spread round-robin over the default parallelism so the per-row
-    decoding after it uses every core.  A large table already has at least
-    that many splits and is returned as scanned, without a shuffle.
+    Files are split by row group; ``spark.sql.files.maxPartitionBytes`` sets the size of a task's share.
     """
-    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    return spread_small_scan(df)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a scan that has fewer partitions than the default parallelism."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

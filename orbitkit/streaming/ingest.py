@@ -146,18 +146,17 @@ def streaming_close_pass_alerts(spark: SparkSession, data_dir: str, max_km: floa
 
 
 def history_merge_handler(root: str):
-    """Per batch: set aside lines that do not parse, keep each line id once, merge samples per pair and instant."""
+    """Per batch: set aside lines that do not parse, and merge samples per pair and instant.
+
+    The merge keeps one sample per pair and instant, so lines that arrive
+    again, in a later batch or a replayed one, change nothing.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = H.parse_history_lines(batch.dropDuplicates(["line_id"])).persist()
         try:
             append_new(parsed.where(~F.col("parsed")).select("line_id", "file_name", "value"), os.path.join(root, "unparsed"), ["line_id"])
             good = parsed.where("parsed").select("line_id", "sat_a", "sat_b", "samples")
-            seen = read_if_exists(spark, os.path.join(root, "lines"))
-            if seen is not None:
-                good = good.join(seen.select("line_id"), "line_id", "left_anti")
-            append_new(good.select("line_id"), os.path.join(root, "lines"), ["line_id"])
             samples = H.history_samples(good)
             # Smaller distance wins; NaN ranks below every number.
             rank = F.when(F.isnan("distance_km"), F.lit(float("-inf"))).otherwise(-F.col("distance_km"))
@@ -168,6 +167,14 @@ def history_merge_handler(root: str):
     return handle
 
 
+def unparsed_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, lines) for the lines that :func:`history_merge_handler` has set aside."""
+    unparsed = read_if_exists(spark, os.path.join(root, "unparsed"))
+    if unparsed is None:
+        return spark.createDataFrame([], "file_name string, lines long")
+    return unparsed.groupBy("file_name").agg(F.count("*").alias("lines"))
+
+
 def streaming_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream history lines; the final merged history per unordered pair, nearest first, NaN last."""
     root = shared_dir(spark, "stream-histories")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -103,3 +104,38 @@ def test_shift_instant_is_exact(spark):
     t0 = dt.datetime(2024, 1, 22, 4, tzinfo=dt.timezone.utc)
     got = spark.createDataFrame([(t0,)], "ts timestamp").select(shift_instant(F.col("ts"), days=-21, hours=-4).alias("t")).first().t
     assert got.replace(tzinfo=dt.timezone.utc) == dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def test_geodetic_against_known_positions(spark):
+    """Positions built from latitude and altitude come back within a millimetre, also on the polar axis."""
+    a, e2 = FR.WGS84_A, FR.WGS84_E2
+    wanted = [(lat, alt) for lat in (-90.0, -89.99999, -45.0, 0.0, 1e-6, 30.0, 71.0, 90.0) for alt in (-5.0, 0.0, 400.0, 20_000.0, 36_000.0, 400_000.0)]
+    rows = []
+    for lat, alt in wanted:
+        s, c = (0.0 if abs(lat) == 90 and f is math.cos else f(math.radians(lat)) for f in (math.sin, math.cos))
+        n = a / math.sqrt(1 - e2 * s * s)
+        rows.append((-(n + alt) * c, 0.0, (n * (1 - e2) + alt) * s))
+    found = FR.geodetic(spark.createDataFrame(rows, "x_km double, y_km double, z_km double").coalesce(1)).collect()
+    for (lat, alt), r in zip(wanted, found, strict=True):
+        assert abs(r.alt_km - alt) < 1e-6 and abs(r.lat_rad - math.radians(lat)) * (a + alt) < 1e-6
+
+
+def test_filter_on_altitude_stays_small(spark):
+    points = spark.createDataFrame([(7000.0, 0.0, 0.0)], "x_km double, y_km double, z_km double")
+    plan = FR.geodetic(points).where("alt_km < 900 and lat_rad > -1")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 20_000
+
+
+def test_track_files_keep_nulls_and_bare_nan(spark, scratch):
+    sample = "array<struct<seq_no:int,ts:timestamp,x_km:double,y_km:double,z_km:double,speed_km_s:double>>"
+    tracks = spark.range(1).select(
+        F.lit("r").alias("run"), F.lit(5).alias("sat_no"), F.lit(None).cast("string").alias("name"),
+        F.expr(f"cast(array(struct(0, timestamp_micros(0), double('NaN'), 1.0D, null, 2.0D)) as {sample})").alias("pvt"),
+    )
+    tracks = tracks.union(tracks.withColumn("name", F.lit('"x":"NaN"')))
+    path = os.path.join(scratch, "one")
+    FS.write_tracks(tracks.repartition(2), path, single_file=True, by_run=False)
+    assert len([n for n in os.listdir(path) if n.endswith(".txt")]) == 1
+    lines = sorted(r.value for r in spark.read.text(path).collect())
+    assert lines[1] == '{"satelliteNumber":5,"name":null,"pvt":[{"seqNo":0,"x":NaN,"y":1.0,"z":null,"velocity":2.0,"time":"1970-01-01T00:00:00.000Z"}]}'
+    assert json.loads(lines[0])["name"] == '"x":"NaN"'

@@ -29,6 +29,14 @@ VECTORS = [
      [(0.0, [7473.37102491, 428.94748312, 5828.74846783], [5.107155391, 6.444680305, -0.186133297])]),
 ]
 
+# Published positions of resonant deep-space orbits: half a day and a day per revolution.
+RESONANT = [
+    ("08195", jd(6, 176.33215444), 0.11873e-3, 0.6877146, 264.7651, 64.1586, 20.2257, 2.00491383, 279.0717,
+     [(0.0, [2349.89483350, -14785.93811562, 0.02119378]), (120.0, [15223.91713658, -17852.95881713, 25280.39558224])]),
+    ("28626", jd(6, 176.46683397), 0.1e-3, 0.0000335, 13.7918, 0.0019, 55.6504, 1.00270176, 286.9433,
+     [(0.0, [42080.71852213, -2646.86387436, 0.81851294])]),
+]
+
 
 def _run(elems, minutes):
     k = len(minutes)
@@ -95,3 +103,38 @@ def test_decayed_orbit_reports_error():
     r, _, err = _run(_orbit(16.4, 0.001, 51.6, bstar=0.5), [0.0, 20000.0])
     assert err[0] == 0
     assert err[1] != 0
+
+
+@pytest.mark.parametrize("case", RESONANT, ids=[v[0] for v in RESONANT])
+def test_published_resonant_positions(case):
+    positions, _, errors = _run(case[1:9], [t for t, _ in case[9]])
+    assert not errors.any()
+    np.testing.assert_allclose(positions, [r for _, r in case[9]], atol=1e-6)
+
+
+def test_closest_approach_finds_the_least_of_all_minima():
+    """Against a dense scan with a parabola over squared distance, for fast crossings and slow companions."""
+    import pyarrow as pa
+
+    from orbitkit.operators import propagation as PR
+
+    epoch = 1_704_067_200_000_000
+    base = dict(bstar=0.0, eccentricity=0.001, arg_perigee_deg=30.0, inclination_deg=60.0, mean_anomaly_deg=10.0, mean_motion_rev_day=15.0, raan_deg=40.0)
+    others = [dict(inclination_deg=98.0), dict(raan_deg=80.0, mean_anomaly_deg=350.0), dict(mean_anomaly_deg=10.05), dict(eccentricity=0.0012, mean_anomaly_deg=10.01)]
+    columns = {"ts": pa.array([epoch] * len(others), pa.timestamp("us", tz="UTC"))}
+    for side, rows in (("a_", [base] * len(others)), ("b_", [base | o for o in others])):
+        columns[f"{side}epoch_ts"] = pa.array([epoch] * len(others), pa.timestamp("us", tz="UTC"))
+        columns |= {f"{side}{k}": pa.array([r[k] for r in rows]) for k in base}
+    batch = pa.RecordBatch.from_pydict(columns)
+    found = PR.closest_approach_batch(batch, 3600.0, 10.0)
+    offsets = np.arange(-3600, 3600.25, 0.5)
+    for i in range(len(others)):
+        sides = [PR._positions([e[i : i + 1] for e in PR._element_arrays(batch, side)], epoch + offsets * 1e6, len(offsets))[0] for side in ("a_", "b_")]
+        squared = ((sides[0] - sides[1]) ** 2).sum(axis=1)
+        k = int(squared[6:-6].argmin()) + 6
+        fit = np.polynomial.Polynomial.fit(offsets[k - 6 : k + 7] - offsets[k], squared[k - 6 : k + 7], 4)
+        roots = fit.deriv().roots()
+        exact = offsets[k] + min(roots[abs(roots.imag) < 1e-9].real, key=abs)
+        assert found["miss_km"][i].as_py() <= np.sqrt(squared.min()) + 1e-9
+        if 6 < k < len(offsets) - 7:
+            assert abs((found["tca_us"][i].as_py() - epoch) / 1e6 - exact) < 1e-3

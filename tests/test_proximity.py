@@ -75,11 +75,25 @@ def test_results_do_not_depend_on_fanout(cloud):
 
 
 def test_crowded_cell_split_gives_same_pairs(cloud):
-    one = P.close_passes(cloud, ["seq_no"], 300.0, fanout=1).select("seq_no", "sat_a", "sat_b", "distance_km")
-    split = P.close_passes(cloud, ["seq_no"], 300.0, fanout=6).select("seq_no", "sat_a", "sat_b", "distance_km")
+    one = P.close_passes(cloud, ["seq_no"], 300.0).select("seq_no", "sat_a", "sat_b", "distance_km")
+    split = P.close_passes(cloud, ["seq_no"], 300.0, bucket_points=2).select("seq_no", "sat_a", "sat_b", "distance_km")
     assert sorted(one.collect()) == sorted(split.collect())
 
 
+def test_only_crowded_cells_are_replicated(spark):
+    """One cell with 40 points among 200 cells with one: the join's right side grows by that cell alone."""
+    crowd = spark.range(40).select(F.col("id"), F.lit(5.0).alias("x"))
+    far = spark.range(200).select((F.col("id") + 100).alias("id"), (F.col("id") * 100 + 1005.0).alias("x"))
+    points = crowd.union(far).select(
+        F.lit(0).alias("seq_no"), F.col("id").cast("int").alias("sat_no"), F.lit("n").alias("name"),
+        F.timestamp_micros(F.lit(0)).alias("ts"), F.col("x").alias("x_km"), F.lit(5.0).alias("y_km"), F.lit(5.0).alias("z_km"),
+    )
+    joined = P.radius_pairs(points, points, ["seq_no"], 10.0, bucket_points=10)
+    assert joined.count() == 40 * 40 + 200
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+
+
 def test_measured_fanout_splits_large_instants(spark):
     big = spark.range(5000).select(F.lit(0).alias("seq_no"), F.col("id").cast("int").alias("sat_no"))
     assert P.measured_fanout(big, ["seq_no"]) == 10
@@ -106,9 +120,7 @@ def test_edge_cases(spark):
     assert zero == {(3, 4)}
 
 
-@pytest.mark.parametrize("all_pairs_limit", [P.KNN_ALL_PAIRS_MAX_POINTS, 0], ids=["all-pairs", "radius-search"])
-def test_nearest_neighbours_ranks(cloud, monkeypatch, all_pairs_limit):
-    monkeypatch.setattr(P, "KNN_ALL_PAIRS_MAX_POINTS", all_pairs_limit)
+def test_nearest_neighbours_ranks(cloud):
     nn = P.nearest_neighbours(cloud.where("seq_no = 0"), ["seq_no"], k=3)
     pdf = cloud.where("seq_no = 0").toPandas()
     xyz = pdf[["x_km", "y_km", "z_km"]].to_numpy()

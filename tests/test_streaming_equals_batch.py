@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from orbitkit.plans import catalog_file_queries as files
 from orbitkit.plans import catalog_queries as catalog
 from orbitkit.plans import history_queries as histories
 from orbitkit.plans import track_queries as tracks
+from orbitkit.sinks import tables as TB
 from orbitkit.streaming import ingest as S
 
 
@@ -39,3 +43,51 @@ def test_streaming_history_merge_equals_batch(spark, sf001):
 def test_streaming_file_ingest_equals_batch(spark, sf001):
     cols = ["file_id", "record_no", "sat_no", "valid"]
     assert _rows(S.streaming_catalog_file_ingest(spark, sf001), cols) == _rows(files.catalog_ingest(spark, sf001), cols)
+
+
+def _batches(spark, data_dir, table, key):
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return [rows.where(F.col(key) % 3 == k) for k in range(3)]
+
+
+@pytest.mark.parametrize("failing", ["append_new", "merge_latest"])
+def test_history_batches_survive_failures_and_replays(spark, sf0001, scratch, monkeypatch, failing):
+    """Every batch fails once at one of its writes, runs again, and is replayed once more."""
+    handle = S.history_merge_handler(scratch)
+    whole = getattr(S, failing)
+    for n, batch in enumerate(_batches(spark, sf0001, "pair_history_lines", "line_id")):
+
+        def stop(*args):
+            raise OSError("stopped")
+
+        monkeypatch.setattr(S, failing, stop)
+        with pytest.raises(OSError):
+            handle(batch, n)
+        monkeypatch.setattr(S, failing, whole)
+        handle(batch, n)
+        handle(batch, n)
+    samples = TB.read_current(spark, os.path.join(scratch, "samples"))
+    wanted = histories.merge_pair_histories(spark, sf0001).select("sat_a", "sat_b", F.explode("samples").alias("s")).select("sat_a", "sat_b", "s.ts")
+    assert _rows(samples, ["sat_a", "sat_b", "ts"]) == _rows(wanted, ["sat_a", "sat_b", "ts"])
+    parsed = spark.read.parquet(f"{sf0001}/pair_history_lines.parquet").dropDuplicates(["line_id"])
+    bad = S.H.parse_history_lines(parsed).where("not parsed").count()
+    assert (S.unparsed_line_counts(spark, scratch).agg(F.sum("lines")).first()[0] or 0) == bad
+
+
+def test_catalog_batches_end_equal_to_batch_result(spark, sf0001, scratch):
+    handle = S.catalog_upsert_handler(scratch)
+    for n, batch in enumerate(_batches(spark, sf0001, "element_sets", "set_id")):
+        handle(batch, n)
+        handle(batch, n)
+    cols = ["sat_no", "set_id", "epoch_ts", "fetched_at"]
+    assert _rows(TB.read_current(spark, os.path.join(scratch, "catalog")), cols) == _rows(catalog.current_catalog_upsert(spark, sf0001), cols)
+
+
+def test_version_without_its_line_is_ignored(spark, scratch):
+    """A stop between writing a version and naming it leaves the version before."""
+    rows = spark.createDataFrame([(1, 1), (2, 1)], "k int, v int")
+    TB.merge_latest(rows, scratch, ["k"], ["v"])
+    rows.withColumn("v", F.lit(9)).write.parquet(os.path.join(scratch, "v-unfinished"))
+    assert _rows(TB.read_current(spark, scratch), ["k", "v"]) == [(1, 1), (2, 1)]
+    TB.merge_latest(rows.where("k = 1").withColumn("v", F.lit(3)), scratch, ["k"], ["v"])
+    assert _rows(TB.read_current(spark, scratch), ["k", "v"]) == [(1, 3), (2, 1)]
