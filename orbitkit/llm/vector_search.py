@@ -29,8 +29,10 @@ LEAF_SAMPLE = 8
 #: Queries whose true neighbours calibrate the search, about, and the part of them to be found.
 TEST_QUERIES = 200
 RECALL = 0.98
-#: Vectors, and queries, of one leaf that a single task compares, about.
-TASK_ROWS = 20_000
+#: Neighbouring leaves are compared together, in groups of about this many vectors.
+GROUP_ROWS = 5_000
+#: Queries that a task compares with one group, about.
+GROUP_QUERIES = 20_000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -108,9 +110,11 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False)))
 
 
-def nearest_of(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def nearest_of(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int, visited=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per query, ids and cosines of the k nearest rows, ties to the smaller id.
 
+    ``visited(first, last)`` says which rows the queries numbered first to last - 1 may see.
+
     A matrix product picks the candidates; their cosines are then computed
     one by one, so that equal vectors get equal scores.
     """
@@ -118,9 +122,11 @@ def nearest_of(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int
     for start in range(0, len(queries), 256):
         block = queries[start : start + 256]
         rough = (block @ vectors.T) / lengths
+        if visited is not None:
+            rough[~visited(start, start + len(block))] = -np.inf
         kth = np.partition(rough, -min(k, rough.shape[1]), axis=1)[:, -min(k, rough.shape[1])]
         for query, row, least in zip(block, rough, kth, strict=True):
-            near = np.flatnonzero(row >= least - 1e-9 * np.sqrt(query @ query))
+            near = np.flatnonzero((row >= least - 1e-9 * np.sqrt(query @ query)) & (row > -np.inf))
             score = (vectors[near] * query).sum(axis=1) / (lengths[near] * np.sqrt((query * query).sum()))
             order = np.lexsort([ids[near], -score])[:k]
             yield ids[near][order], score[order]
@@ -187,36 +193,51 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, seed: int = 0) ->
 
     # One row per leaf, and leaves are no more than the sample: a bounded table.
     filed = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
-    parts = np.array([-(-filed.get(leaf, 0) // TASK_ROWS) for leaf in range(tree.n_leaves)])
+    sizes = np.array([filed.get(leaf, 0) for leaf in range(tree.n_leaves)])
+    # Leaves are numbered depth first, so those with close numbers are close.  A crowded group is split by id.
+    group_of = (np.cumsum(sizes) - sizes) // GROUP_ROWS
+    parts = np.maximum(1, np.bincount(group_of, sizes).astype(np.int64) // (2 * GROUP_ROWS))
     queries = rows.where(is_query)
     searched = store_table(queries.groupBy("embedding").agg(F.min("vec_id").alias("first_id")), "queries")
-    query_parts = max(1, searched.count() * visits // (tree.n_leaves * TASK_ROWS))
+    query_parts = 1 + searched.count() * visits // (tree.n_leaves * GROUP_QUERIES)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, leaves, part = [], [], []
+            source, groups, part, leaves = [], [], [], []
             for i, query in enumerate(unit(matrix(batch["embedding"])) if batch.num_rows else ()):
-                for _, leaf in zip(range(visits), tree.visits(query)):
-                    source += [i] * int(parts[leaf])
-                    leaves += [leaf] * int(parts[leaf])
-                    part += range(int(parts[leaf]))
+                opened = np.sort(np.fromiter((leaf for _, leaf in zip(range(visits), tree.visits(query))), np.int64))
+                for group in np.unique(group_of[opened]).tolist():
+                    for p in range(int(parts[group])):
+                        source.append(i)
+                        groups.append(group)
+                        part.append(p)
+                        leaves.append(opened[group_of[opened] == group].tolist())
             out = batch.take(pa.array(source, pa.int64()))
-            yield out.append_column("leaf", pa.array(leaves, pa.int64())).append_column("part", pa.array(part, pa.int64()))
+            for name, values, kind in (("group", groups, pa.int64()), ("part", part, pa.int64()), ("leaves", leaves, pa.list_(pa.int64()))):
+                out = out.append_column(name, pa.array(values, kind))
+            yield out
 
-    asked = searched.mapInArrow(visit, "embedding array<double>, first_id long, leaf long, part long")
+    asked = searched.mapInArrow(visit, "embedding array<double>, first_id long, group long, part long, leaves array<long>")
     asked = asked.withColumn("query_part", F.pmod(F.xxhash64("first_id"), F.lit(query_parts)))
-    n_parts = F.lit(parts.clip(1).tolist())[F.col("leaf").cast("int")]
-    offered = index.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts)).withColumn("query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))))
+    group = F.lit(group_of.tolist())[F.col("leaf").cast("int")]
+    offered = index.withColumn("group", group.cast("long")).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts.tolist())[F.col("group").cast("int")]))
+    offered = offered.withColumn("query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if len(left) and len(right):
-            near = nearest_of(left["vec_id"].to_numpy(), matrix(left["embedding"]), matrix(right["embedding"]), k + 1)
+            filed_in = left["leaf"].to_numpy()
+            opened = right["leaves"].to_pylist()
+
+            def visited(first: int, last: int) -> np.ndarray:
+                return np.array([np.isin(filed_in, leaves) for leaves in opened[first:last]])
+
+            near = nearest_of(left["vec_id"].to_numpy(), matrix(left["embedding"]), matrix(right["embedding"]), k + 1, visited)
             found = [(q, i, s) for q, (ids, scores) in zip(right["first_id"].to_pylist(), near, strict=True) for i, s in zip(ids.tolist(), scores.tolist())]
         columns = list(zip(*found)) or [[]] * 3
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("first_id", "near_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)})
 
-    keys = ["leaf", "part", "query_part"]
+    keys = ["group", "part", "query_part"]
     near = offered.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "first_id long, near_id long, score double")
     best = Window.partitionBy("first_id").orderBy(F.desc("score"), "near_id")
     near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)

@@ -30,7 +30,7 @@ def brute(rows, query, k=5):
 
 def test_recall_and_scores(spark, vectors, monkeypatch):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 60)
-    monkeypatch.setattr(vector_search, "TASK_ROWS", 50)
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 150)
     good, rows = vectors
     table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, leaf int")
     found = {}
