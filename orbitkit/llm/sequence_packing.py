@@ -11,10 +11,8 @@ sequences run empty and disappear.
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitkit.llm.shared import read_documents
-from orbitkit.llm.token_counts import read_vocabulary, tokenizer_path
+from orbitkit.llm.token_counts import batch_encoder, read_vocabulary, tokenizer_path
 from orbitkit.session import ship_package, store_table
 
 SEQUENCE_TOKENS = 1024
@@ -32,42 +30,6 @@ GROUP_SEQUENCES = 4096
 #: Emptiest sequences that may fail in a row before a group's search ends.
 PATIENCE = 12
 
-#: The split pattern of the byte-level vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in byte-level vocabularies: printable bytes are themselves, others follow from 256."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    other = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
-def token_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids, as the ``tokenizers`` library gives them without added tokens.
-
-    A plain byte-level vocabulary whose ids follow the order of its merges
-    runs on ``tiktoken``, which finds the same ids several times faster.
-    """
-    described = json.loads(vocabulary)
-    model, splitter = described["model"], described.get("pre_tokenizer") or {}
-    added = {x["content"]: x["id"] for x in described["added_tokens"]}
-    merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
-    made = [model["vocab"].get(a + b, -1) for a, b in merges]
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
-    if plain and described.get("normalizer") is None and made == sorted(made):
-        import tiktoken
-
-        letters = byte_letters()
-        ranks = {bytes(letters[c] for c in word): i for word, i in model["vocab"].items() if word not in added}
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        return lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype="<u4")
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
 
 def document_pieces(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of every document's tokens, closed by ``end_id``.
@@ -77,11 +39,11 @@ def document_pieces(documents: DataFrame, vocabulary: bytes, capacity: int = SEQ
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_encoder(vocabulary)
+        encode, _ = batch_encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.array([*encode([text or ""])[0], end_id], dtype="<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]

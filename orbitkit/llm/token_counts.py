@@ -38,26 +38,73 @@ def read_vocabulary(path: str) -> bytes:
         return f.read()
 
 
-def cuts_at_spaces(vocabulary: bytes) -> bool:
-    """True if the tokenizer splits words at a space before it merges, so that a cut there changes nothing."""
-    kind = (json.loads(vocabulary).get("pre_tokenizer") or {}).get("type")
-    return kind == "ByteLevel"
+#: The split pattern of the byte-level vocabulary.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def batch_counter(vocabulary: bytes, library: str) -> tuple[Callable[[list[str]], list[int]], bool]:
-    """A function from texts to token counts, and whether long texts may be cut before a space."""
-    if library == "sentencepiece":
-        import sentencepiece
+def byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in byte-level vocabularies: printable bytes are themselves, others follow from 256."""
+    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    other = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
 
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)], False
+
+#: A function from texts to the token ids of each.
+Encoder = Callable[[list[str]], list[list[int]]]
+
+
+def reference_encoder(vocabulary: bytes) -> Encoder:
+    """Token ids as the ``tokenizers`` library gives them, without added tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], cuts_at_spaces(vocabulary)
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def batch_encoder(vocabulary: bytes) -> tuple[Encoder, bool]:
+    """An encoder for a ``tokenizers`` vocabulary, and whether long texts may be cut before a space.
+
+    A plain byte-level vocabulary whose ids follow the order of its merges
+    runs on ``tiktoken``, which finds the same ids several times faster.
+    Its splitter gives up on very long runs of white space; a batch with
+    one goes to ``tokenizers``.
+    """
+    described = json.loads(vocabulary)
+    model, splitter = described["model"], described.get("pre_tokenizer") or {}
+    byte_level = splitter.get("type") == "ByteLevel"
+    added = {x["content"]: x["id"] for x in described["added_tokens"]}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
+    made = [model["vocab"].get(a + b, -1) for a, b in merges]
+    plain = byte_level and splitter.get("use_regex") and not splitter.get("add_prefix_space") and described.get("normalizer") is None
+    if not plain or made != sorted(made):
+        return reference_encoder(vocabulary), byte_level
+    import tiktoken
+
+    letters = byte_letters()
+    ranks = {bytes(letters[c] for c in word): i for word, i in model["vocab"].items() if word not in added}
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        try:
+            return [encoding.encode(text, allowed_special="all") for text in texts]
+        except ValueError:
+            return reference_encoder(vocabulary)(texts)
+
+    return encode, byte_level
+
+
+def batch_counter(vocabulary: bytes, library: str) -> tuple[Callable[[list[str]], list[int]], bool]:
+    """A function from texts to token counts, and whether long texts may be cut before a space."""
+    if library == "sentencepiece":
+        import sentencepiece
+
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+        return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)], False
+    encode, cut = batch_encoder(vocabulary)
+    return lambda texts: list(map(len, encode(texts))), cut
 
 
 #: A space between two characters that are no white space: the next word's tokens begin at it.

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from orbitkit.llm import sequence_packing, token_counts
 
-ODD = ["", " ", "  a", "a  b \n c\n\n d ", "it's they'll I'M", "<|endoftext|>", "a<|endoftext|> b", "日本語のテキスト", "é ﷺ ​ x", "  a", "😀😀 12345 ١٢٣", "a\x1cb \x1d c\x00", "x" * 5000, "\r\n\t\v\f."]
+ODD = ["", " ", "  a", "a  b \n c\n\n d ", "it's they'll I'M", "<|endoftext|>", "a<|endoftext|> b", "日本語のテキスト", "é ﷺ ​ x", "  a", "😀😀 12345 ١٢٣", "a\x1cb \x1d c\x00", "x" * 5000, " " * 200_000 + "x", "\r\n\t\v\f."]
 
 
 @pytest.fixture(scope="module")
