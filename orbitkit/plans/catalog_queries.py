@@ -284,7 +284,7 @@ s0 AS (
 ),
 """ + ELEMENT_CHECKS_CTE + r""",
 valid_sets AS (
-  SELECT set_id, fetched_at, line0, l1 AS line1, l2 AS line2,
+  SELECT set_id, source, fetched_at, line0, l1 AS line1, l2 AS line2,
     CAST(substr(l1, 3, 5) AS INTEGER) AS sat_no,
     regexp_replace(substr(line0, 2), '^\s+|\s+$', '', 'g') AS name,
     """ + EPOCH_SQL + r""" AS epoch_ts,

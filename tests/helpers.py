@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["element_sets", "catalog_files", "tracks", "pair_history_lines", "feed_ticks", "run_requests", "part", "nation"]
+TABLES = ["element_sets", "operator_sets", "catalog_files", "tracks", "pair_history_lines", "feed_ticks", "run_requests", "part", "nation"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
