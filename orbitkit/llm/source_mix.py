@@ -25,6 +25,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 MOST_EPOCHS = 3
 #: Key ranges that a source is summed over.
 KEY_RANGES = 4096
+#: Parts in which the rows of a source meet its plan, so that no task holds a whole source.
+SOURCE_PARTS = 128
 #: Quality weight of a text that repeats one word; a text of different words has 1.
 LEAST_QUALITY = 0.1
 
@@ -97,8 +99,9 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
         "epochs",
         F.coalesce(F.col("last.key_range"), F.lit(-1)).alias("last_range"),
         (F.col("rest") - F.coalesce(F.col("last.earlier"), F.lit(0))).alias("left"),
+        F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))).alias("part"),
     )
-    planned = rows.join(plans, F.col("source").eqNullSafe(F.col("plan_source")))
+    planned = rows.join(plans, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("key_range") % SOURCE_PARTS == F.col("part")))
     whole = planned.where(F.col("key_range") != F.col("last_range")).withColumn("chosen", F.col("key_range") < F.col("last_range"))
     ordered = Window.partitionBy("plan_source").orderBy("key", "draw", "doc_id")
     split = planned.where(F.col("key_range") == F.col("last_range"))
