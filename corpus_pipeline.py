@@ -21,6 +21,9 @@ from orbitkit.session import ship_package, store_table
 
 #: Mean probability below which a text is in none of the learned languages.
 LEAST_LANGUAGE_SCORE = 0.35
+#: Similar texts share at least this many of every 100 of their shingles of so many words.
+LEAST_SHARED_PERCENT = 80
+SHINGLE_WORDS = 5
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def apply_line_rules(spark: SparkSession, documents: DataFrame, data_dir: str) -
 def drop_similar(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of similar ones.  Rows without an id stay."""
     ship_package(spark)
-    first = similar_classes(documents).where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
+    classes = similar_classes(documents, SHINGLE_WORDS, LEAST_SHARED_PERCENT)
+    first = classes.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
     one_each = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return one_each.unionByName(documents.where(F.col("doc_id").isNull()))
 

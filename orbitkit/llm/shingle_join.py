@@ -1,8 +1,8 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles.
 
-Two texts are linked if their sets of four-word shingles share at least 85
-of every 100 shingles of their union.  All links count, so classes of
-linked documents are exact.
+Two texts are linked if their sets of word shingles share at least so many of
+every 100 shingles of their union: 85 with four words, unless a caller asks for
+other values.  All links count, so classes of linked documents are exact.
 
 - Equal sets are joined by a fingerprint first; one document stands for them.
 - A set of n shingles is hashed into a sketch of parity blocks: each shingle
@@ -20,7 +20,7 @@ linked documents are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +42,10 @@ SKETCH_BITS = 1024
 TASK_SHINGLES = 2_000_000
 
 
-def shingles(text: bytes) -> np.ndarray:
+def shingles(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the shingles of a text; a shorter text is one shingle, one without words has none."""
     words = word_hashes(text)
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(shingle_words, len(words))
     if not width:
         return words
     n = len(words) - width + 1
@@ -56,35 +56,36 @@ def shingles(text: bytes) -> np.ndarray:
     return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
-def most_different(total: int) -> int:
+def most_different(total: int, least_percent: int) -> int:
     """Largest symmetric difference of two linked sets with ``total`` shingles together."""
-    return total * (100 - LEAST_PERCENT) // (100 + LEAST_PERCENT)
+    return total * (100 - least_percent) // (100 + least_percent)
 
 
-def largest_partner(n: int) -> int:
-    return n * 100 // LEAST_PERCENT
+def largest_partner(n: int, least_percent: int) -> int:
+    return n * 100 // least_percent
 
 
-def size_bands(longest: int) -> list[int]:
+def size_bands(longest: int, least_percent: int) -> list[int]:
     """Starts of the size bands up to ``longest``; sets below the first one link with equal sets only."""
-    start = next(n for n in range(1, 1000) if most_different(n + largest_partner(n)))
+    start = next(n for n in range(1, 1000) if most_different(n + largest_partner(n, least_percent), least_percent))
     bands = [start]
     while bands[-1] <= longest:
         bands.append(int(bands[-1] * BAND_RATIO) + 1)
     return bands
 
 
-def block_keys(found: np.ndarray) -> np.ndarray:
+def block_keys(found: np.ndarray, least_percent: int = LEAST_PERCENT) -> np.ndarray:
     """Keys of the parity blocks that a set brings to the join: its own size band, and the next if partners lie there."""
     n = len(found)
-    bands = size_bands(largest_partner(n))
+    largest = largest_partner(n, least_percent)
+    bands = size_bands(largest, least_percent)
     own = int(np.searchsorted(bands, n, side="right")) - 1
-    differing = most_different(n + largest_partner(n))
+    differing = most_different(n + largest, least_percent)
     keys = [np.empty(0, np.uint64)]
     for band in range(max(own, 0), len(bands) - 1):
-        if band > own and largest_partner(n) < bands[band]:
+        if band > own and largest < bands[band]:
             break
-        at_most = most_different(2 * (bands[band + 1] - 1))
+        at_most = most_different(2 * (bands[band + 1] - 1), least_percent)
         n_blocks = at_most + 2 + at_most // 6
         # Hashes are sorted, so blocks that are ranges of hash values are slices.
         edges = np.searchsorted(found, (np.arange(1, n_blocks) * (2**64 / n_blocks)).astype(np.uint64))
@@ -97,18 +98,18 @@ def block_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def profiles(documents: DataFrame) -> DataFrame:
+def profiles(documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its block keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, first, second, keys = [], [], [], []
             for text in text_bytes(batch["text"]):
-                found = shingles(text)
+                found = shingles(text, shingle_words)
                 n.append(len(found))
                 first.append(int(found.sum().view(np.int64)) if len(found) else 0)
                 second.append(int(mixed(found).sum().view(np.int64)) if len(found) else 0)
-                keys.append(block_keys(found) if len(found) else np.empty(0, np.uint64))
+                keys.append(block_keys(found, least_percent) if len(found) else np.empty(0, np.uint64))
             ends = np.cumsum([0] + [len(k) for k in keys])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)))
             columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), lists]
@@ -123,7 +124,7 @@ def bit_sketch(found: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(found & np.uint64(SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1).view(np.uint64)
 
 
-def linked_classes(ids: list[int], sets: list[np.ndarray]) -> dict[int, int]:
+def linked_classes(ids: list[int], sets: list[np.ndarray], least_percent: int) -> dict[int, int]:
     """The smallest id of the class of each linked set, given that links are looked for among these sets only."""
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), ids[i]))
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
@@ -131,16 +132,16 @@ def linked_classes(ids: list[int], sets: list[np.ndarray]) -> dict[int, int]:
     sketches = np.array([bit_sketch(s) for s in sets])
     group = np.arange(len(sets))
     for i in range(1, len(sets)):
-        low = int(np.searchsorted(sizes, -(-sizes[i] * LEAST_PERCENT // 100)))
+        low = int(np.searchsorted(sizes, -(-sizes[i] * least_percent // 100)))
         if low >= i:
             continue
         apart = np.bitwise_count(sketches[low:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        likely = low + np.flatnonzero(apart <= (sizes[low:i] + sizes[i]) * (100 - LEAST_PERCENT) // (100 + LEAST_PERCENT))
+        likely = low + np.flatnonzero(apart <= (sizes[low:i] + sizes[i]) * (100 - least_percent) // (100 + least_percent))
         likely = likely[np.argsort(apart[likely - low], kind="stable")]
         while len(likely):
             j = int(likely[0])
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= LEAST_PERCENT * (len(sets[i]) + len(sets[j]) - common):
+            if 100 * common >= least_percent * (len(sets[i]) + len(sets[j]) - common):
                 group[group == group[i]] = group[j]
             likely = likely[1:]
             likely = likely[group[likely] != group[i]]
@@ -150,20 +151,26 @@ def linked_classes(ids: list[int], sets: list[np.ndarray]) -> dict[int, int]:
     return {doc: smallest[g] for g, doc in zip(group.tolist(), ids, strict=True) if smallest[g] != doc}
 
 
-def compare_cluster(cluster: pa.Table) -> pa.Table:
-    """Links between the documents of one cluster part, as edges from each linked document to its class's smallest."""
-    found = linked_classes(cluster["doc_id"].to_pylist(), [shingles(t) for t in text_bytes(cluster["text"].combine_chunks())])
-    return pa.table({"a": pa.array(found.keys(), pa.int64()), "b": pa.array(found.values(), pa.int64())})
+def compare_cluster(shingle_words: int, least_percent: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds links between the documents of one cluster part, as edges from each linked document to its class's smallest."""
 
+    def compare(cluster: pa.Table) -> pa.Table:
+        sets = [shingles(t, shingle_words) for t in text_bytes(cluster["text"].combine_chunks())]
+        found = linked_classes(cluster["doc_id"].to_pylist(), sets, least_percent)
+        return pa.table({"a": pa.array(found.keys(), pa.int64()), "b": pa.array(found.values(), pa.int64())})
 
-def similar_classes(documents: DataFrame) -> DataFrame:
+    return compare
+
+
+def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links lead to) of every row; needs doc_id and text.
 
-    A text without words is linked with nothing.  Rows that share an id
+    Linked texts share at least ``least_percent`` of every 100 of their
+    shingles of ``shingle_words`` words.  A text without words is linked with nothing.  Rows that share an id
     count as one document with the links of all its texts.  A row without
     an id keeps a null component.
     """
-    found = store_table(profiles(documents), "profiles")
+    found = store_table(profiles(documents, shingle_words, least_percent), "profiles")
     a_set = ["n_shingles", "sum_a", "sum_b"]
     firsts = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*a_set).agg(F.min("doc_id").alias("first_id"))
     firsts = store_table(firsts, "sets")
@@ -180,7 +187,7 @@ def similar_classes(documents: DataFrame) -> DataFrame:
     placed = members.select("member_id", "component", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, F.col("doc_id") == F.col("member_id"))
     pairs = texts.groupBy("component", F.least("part", "other"), F.greatest("part", "other"))
-    links = connected_components(pairs.applyInArrow(compare_cluster, "a long, b long"))
+    links = connected_components(pairs.applyInArrow(compare_cluster(shingle_words, least_percent), "a long, b long"))
     classes = firsts.join(links, F.col("first_id") == F.col("node"), "left").select(*a_set, F.coalesce("component", "first_id").alias("class_id"))
     own = found.select("doc_id", *a_set)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))

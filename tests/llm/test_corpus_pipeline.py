@@ -33,3 +33,11 @@ def test_odd_rows(spark):
     for _, stage in corpus_pipeline.STAGES[3:]:
         documents = corpus_pipeline.store_table(stage(spark, documents, ""), "test")
     assert {r.doc_id for r in documents.collect()} <= {1, None}
+
+
+def test_near_copies_are_dropped(spark):
+    """Texts made up for the test: they share 81% of their five-word shingles, but only 84% of those of four words."""
+    words = [f"w{i}" for i in range(98)]
+    near = [*words[:30], "new", *words[31:70], "other", *words[71:]]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, "something else")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_similar(spark, documents, "").collect()) == [1, 3]

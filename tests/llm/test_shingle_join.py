@@ -29,15 +29,15 @@ def made_up_texts() -> list:
     return texts + [None, "", "  \n", "É x", "é x", "a\x1cb", "a b", "same " * 500]
 
 
-def brute_classes(rows):
+def brute_classes(rows, width=4, least=85):
     sets = {}
     for doc_id, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
     root = {i: i for i in sets}
     for i in sets:
         for j in sets:
-            if j < i and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0 and root[i] != root[j]:
+            if j < i and 100 * len(sets[i] & sets[j]) >= least * len(sets[i] | sets[j]) > 0 and root[i] != root[j]:
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = {k: new if r == old else r for k, r in root.items()}
     return {i: (len(sets[i]), root[i]) for i in sets}
@@ -56,6 +56,12 @@ def test_all_links_are_found(spark, rows):
     assert found == brute_classes(rows)
 
 
+def test_other_width_and_percentage(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_classes(docs, 5, 80).collect()}
+    assert found == brute_classes(rows, 5, 80) != brute_classes(rows)
+
+
 def test_clusters_compared_in_parts(spark, rows, monkeypatch):
     monkeypatch.setattr(shingle_join, "TASK_SHINGLES", 150)
     docs = spark.createDataFrame(rows[:120], "doc_id long, text string")
