@@ -27,11 +27,18 @@ SHINGLE_WORDS = 5
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters or in no learned language; a missing ``lang`` becomes the predicted one."""
+    """Drop texts without letters or in no learned language; a missing ``lang`` becomes the predicted one.
+
+    If no document has a ``lang`` to learn from, only null texts and texts
+    without letters are dropped, and the others get the language ``und``.
+    """
     ship_package(spark)
     model = train_language_model(documents)
     found = documents.select(F.struct("*").alias("document"), predicted_language(F.col("text"), model).alias("found"))
-    kept = found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    if model.languages:
+        kept = found.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    else:
+        kept = found.where(F.col("document.text").rlike(r"\p{L}"))
     columns = [F.coalesce("document.lang", "found.lang").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in documents.columns]
     return kept.select(*columns)
 

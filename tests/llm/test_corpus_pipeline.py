@@ -41,3 +41,10 @@ def test_near_copies_are_dropped(spark):
     near = [*words[:30], "new", *words[31:70], "other", *words[71:]]
     documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, "something else")], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_similar(spark, documents, "").collect()) == [1, 3]
+
+
+def test_no_language_to_learn(spark):
+    """Without any ``lang``, only texts without letters are dropped."""
+    documents = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 - 7", None)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_languages(spark, documents, "").collect()
+    assert [(r.doc_id, r.lang) for r in found] == [(1, "und")]
