@@ -112,10 +112,15 @@ class Packing:
             if gain[i] > best[0]:
                 best = (int(gain[i]), (item, [int(others[i])]))
         order = np.argsort(where, kind="stable")
-        left, right = order[:-1], order[1:]
-        together = where[left] == where[right]
-        left, right = left[together], right[together]
-        if len(left) and best[0] < 8:
+        apart = 0
+        # Neighbours in a bin's list come first; only if they give no step do pairs further apart.
+        while best[0] < 8 and (best[1] is None or not apart):
+            apart += 1
+            left, right = order[:-apart], order[apart:]
+            together = where[left] == where[right]
+            left, right = left[together], right[together]
+            if not len(left):
+                break
             pair = length[left] + length[right]
             for item in own.tolist():
                 x = int(self.lengths[item])

@@ -88,5 +88,12 @@ def test_local_search_improves_best_fit():
         assert len(np.unique(bins)) <= len(np.unique(start))
 
 
+def test_exchange_for_items_that_are_not_neighbours():
+    """Only the first and third item of the second bin together can be exchanged for the 7."""
+    packing = sequence_packing.Packing(np.array([7, 2, 5, 4]), np.array([0, 1, 1, 1]), 12)
+    assert packing.step(0)
+    assert packing.room.tolist() == [6, 0]
+
+
 def test_empty_table(docs):
     assert sequence_packing.pack_documents(docs.limit(0), token_counts.read_vocabulary(token_counts.tokenizer_path())).count() == 0
