@@ -5,6 +5,7 @@ leaves.  A query visits leaves best-bin-first: a priority queue holds the
 cells seen so far and always opens the one whose centre is nearest.  How many
 leaves a query visits is calibrated: it widens until test queries, whose true
 neighbours are known from comparing them with all vectors, find enough of them.
+A query whose leaves hold too few vectors for an answer goes on to further ones.
 """
 
 from __future__ import annotations
@@ -158,6 +159,17 @@ def calibrated_visits(tree: CellTree, tests: np.ndarray, neighbours: list, recal
     return visits
 
 
+def opened_leaves(tree: CellTree, query: np.ndarray, visits: int, sizes: np.ndarray, enough: int) -> np.ndarray:
+    """The nearest ``visits`` leaves in order of their numbers, and further ones until they hold ``enough`` vectors or none is left."""
+    opened, held = [], 0
+    for leaf in tree.visits(query):
+        if len(opened) >= visits and held >= enough:
+            break
+        opened.append(leaf)
+        held += int(sizes[leaf])
+    return np.sort(np.array(opened, np.int64))
+
+
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, seed: int = 0) -> DataFrame:
     """query_id, rank, vec_id and score of the k nearest other rows of every row for which ``is_query`` holds.
 
@@ -205,7 +217,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, seed: int = 0) ->
         for batch in batches:
             source, groups, part, leaves = [], [], [], []
             for i, query in enumerate(unit(matrix(batch["embedding"])) if batch.num_rows else ()):
-                opened = np.sort(np.fromiter((leaf for _, leaf in zip(range(visits), tree.visits(query))), np.int64))
+                opened = opened_leaves(tree, query, visits, sizes, k + 1)
                 for group in np.unique(group_of[opened]).tolist():
                     for p in range(int(parts[group])):
                         source.append(i)

@@ -47,6 +47,15 @@ def test_recall_and_scores(spark, vectors, monkeypatch):
     assert [i for i, _ in (found[3500][r] for r in range(1, 6))] == [7, 3000, 3001, 3002, 3003]
 
 
+def test_small_leaves_give_whole_answers(spark, vectors, monkeypatch):
+    """With one visit a query, leaves of a few vectors do not hold five neighbours."""
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 2)
+    monkeypatch.setattr(vector_search, "calibrated_visits", lambda *_: 1)
+    table = spark.createDataFrame(vectors[0][:300], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 10 == 0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [5] * 30
+
+
 def test_few_rows(spark, vectors):
     table = spark.createDataFrame(vectors[0][:3], "vec_id long, embedding array<float>")
     found = vector_search.nearest_vectors(table, F.col("vec_id") == 0).collect()
