@@ -1,8 +1,9 @@
-"""Text scores from an interpolated modified Kneser-Ney model of word pairs.
+"""Text scores from an interpolated modified Kneser-Ney model of word triples.
 
-Counts are gathered in two steps: tasks count the n-grams of their own texts,
-then the counts of one hash range meet in one task, which writes them as
-sorted arrays.  Scoring tasks map those files into memory, so all workers of a
+Tasks count the triples of their own texts, then the counts of one hash range
+meet in one task, which writes them as sorted arrays.  Pairs count by how many
+distinct triples they end, and words by how many distinct pairs they end, so
+each order is gathered from the files of the next higher one.  Scoring tasks map those files into memory, so all workers of a
 machine share one copy and only the pages that are read take up memory.
 
 The folder of ``spark.checkpoint.dir`` must be mounted on every worker, since
@@ -27,13 +28,17 @@ from orbitkit.session import shared_dir, ship_package, store_table
 #: Stand for the end of a text, which is a token, and for what precedes its first word.
 END, START = np.uint64(1), np.uint64(2)
 #: Tokens counted together before counts leave a task, and scored together.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 SCORED_TOKENS = 500_000
 #: Text bytes for each file of counts.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 
 HALF = np.uint64(32)
-PACKED = "kind string, file int, high binary, low binary, n binary"
+#: Bits of a triple's key that come from its first two words, so that triples with the same ones share a file.
+CONTEXT_BITS = np.uint64(24)
+#: Counts of what occurs once: its total, and how many n-grams in it occur once, twice and more often.
+ONCE = np.array([[1], [1], [0], [0]])
+PACKED = "kind string, file int, high binary, low binary, last binary, n binary"
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -51,6 +56,21 @@ def pair_keys(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (before >> HALF << HALF) | (words >> HALF)
 
 
+def contexts_of(pairs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Key of the two words before each token; a text is preceded by two starts."""
+    start = (mixed(START) >> HALF << HALF) | (mixed(START) >> HALF)
+    before = np.append(start, pairs[:-1])
+    before[ends[:-1]] = start
+    return before
+
+
+def triple_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of triples: the first bits tell the context's range, the others the whole triple."""
+    context = mixed(contexts)
+    whole = mixed(context ^ mixed(words >> HALF))
+    return (context >> (np.uint64(64) - CONTEXT_BITS) << (np.uint64(64) - CONTEXT_BITS)) | (whole >> CONTEXT_BITS)
+
+
 def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts; without counts, each key counts once."""
     if n is None:
@@ -64,34 +84,49 @@ def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, n
     return keys[first], np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n, first)
 
 
-def pack(kind: str, keys: np.ndarray, n: np.ndarray, n_files: int) -> pa.RecordBatch:
-    """Sorted counts as one row per file, files being equal ranges of keys."""
+def summed_triples(contexts: np.ndarray, words: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Keys of distinct triples in order, with their contexts, last words and summed counts."""
+    keys = triple_keys(contexts, words)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    total = np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n[order], first) if len(first) else n
+    return keys[first], contexts[order[first]], words[order[first]], total
+
+
+def pack(kind: str, keys: np.ndarray, n: np.ndarray, n_files: int, contexts: np.ndarray | None = None, words: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted counts as one row per file, files being equal ranges of keys.  Triples travel as contexts and words."""
     edges = np.searchsorted(keys, (np.arange(n_files + 1) * (2**64 / n_files)).clip(0, 2**64 - 2048).astype(np.uint64))
     edges[-1] = len(keys)
-    rows = [(f, keys[a:b]) for f, (a, b) in enumerate(zip(edges, edges[1:]))]
-    columns = [
-        pa.array([kind] * n_files),
-        pa.array(range(n_files), pa.int32()),
-        pa.array([(k >> HALF).astype("<u4").tobytes() for _, k in rows], pa.binary()),
-        pa.array([k.astype("<u4").tobytes() for _, k in rows], pa.binary()),
-        pa.array([n[a:b].astype("<u4").tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["kind", "file", "high", "low", "n"])
+    sent = keys if contexts is None else contexts
+    last = np.empty(0, np.uint64) if words is None else words >> HALF
+    parts = list(zip(edges, edges[1:]))
+    columns = [pa.array([x[a:b].astype("<u4").tobytes() for a, b in parts], pa.binary()) for x in (sent >> HALF, sent & np.uint64(2**32 - 1), last, n)]
+    return pa.RecordBatch.from_arrays([pa.array([kind] * n_files), pa.array(range(n_files), pa.int32()), *columns], ["kind", "file", "high", "low", "last", "n"])
+
+
+def numbers(rows: pa.Table, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].to_pylist()), "<u4")
+
+
+def sent_keys(rows: pa.Table) -> np.ndarray:
+    return (numbers(rows, "high").astype(np.uint64) << HALF) | numbers(rows, "low")
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys and summed counts of packed rows."""
-    high, low, n = (np.frombuffer(b"".join(rows[c].to_pylist()), "<u4") for c in ("high", "low", "n"))
-    return summed((high.astype(np.uint64) << HALF) | low, n.astype(np.int64))
+    return summed(sent_keys(rows), numbers(rows, "n").astype(np.int64))
 
 
 def count_ngrams(texts: DataFrame, n_files: int) -> DataFrame:
-    """Packed counts of the words and the pairs that each task has read."""
+    """Packed counts of the words and the triples that each task has read."""
 
     def counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         words = np.concatenate(parts)
+        ends = np.cumsum([len(p) for p in parts])
         yield pack("word", *summed(words), n_files)
-        yield pack("pair", *summed(pair_keys(words, np.cumsum([len(p) for p in parts]))), n_files)
+        keys, contexts, last, n = summed_triples(contexts_of(pair_keys(words, ends), ends), words)
+        yield pack("triple", keys, n, n_files, contexts, last)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -121,27 +156,58 @@ def count_frequencies(n: np.ndarray) -> bytes:
     return np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype("<u4").tobytes()
 
 
-def write_pairs(folder: str, n_files: int) -> Callable[[pa.Table], pa.Table]:
-    """Write one file of pairs and of their first words.
+def save_counts(folder: str, name: str, keys: np.ndarray, n: np.ndarray) -> None:
+    """Write sorted keys and rows of counts as one array.  Most keys occur once: they come first, without counts."""
+    once = n[0] == 1
+    parts = [np.array([once.sum(), (~once).sum()]), keys[once], keys[~once], n[:, ~once].ravel()]
+    save(folder, name, np.concatenate([p.astype(np.uint64) for p in parts]))
 
-    Returned are the sums of its word counts and, for every file, in how
-    many of the pairs each word comes second.
-    """
+
+def context_sums(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct contexts in order, with the sum of their counts and how many of these are 1, 2 and more."""
+    order = np.argsort(contexts, kind="stable")
+    contexts, n = contexts[order], n[order]
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[: len(contexts)])
+    return contexts[first], np.array([np.add.reduceat(x.astype(np.int64), first) if len(first) else x for x in (n, n == 1, n == 2, n > 2)], dtype=np.int64)
+
+
+def frequency_row(kind: str, file: int, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([kind]), pa.array([file], pa.int32()), *[pa.array([b], pa.binary()) for b in (b"", b"", b"", count_frequencies(n))]]
+    return pa.RecordBatch.from_arrays(columns, ["kind", "file", "high", "low", "last", "n"])
+
+
+def of_kind(rows: pa.Table, kind: str) -> pa.Table:
+    return rows.filter(pc.equal(rows["kind"], kind))
+
+
+def write_triples(folder: str, n_files: int) -> Callable[[pa.Table], pa.Table]:
+    """Write one file of triples and of their contexts; returned are its word counts and how many triples each pair ends."""
 
     def write(rows: pa.Table) -> pa.Table:
         file = rows["file"][0].as_py()
-        is_pair = pa.array(np.array(rows["kind"].to_pylist()) == "pair")
-        word_keys, word_counts = unpack(rows.filter(pc.invert(is_pair)))
-        keys, n = unpack(rows.filter(is_pair))
-        save(folder, f"pair-keys-{file}", keys)
-        save(folder, f"pair-counts-{file}", n.astype(np.uint32))
-        contexts, first = np.unique(keys >> HALF, return_index=True)
-        sums = [np.add.reduceat(x, first) if len(first) else x for x in (n, n == 1, n == 2, n > 2)]
-        save(folder, f"context-keys-{file}", contexts.astype(np.uint32))
-        save(folder, f"context-counts-{file}", np.array(sums, dtype=np.int64))
-        second, pairs = summed(keys << HALF)
-        summary = pa.RecordBatch.from_arrays([pa.array(["frequency"]), pa.array([file], pa.int32()), *[pa.array([b], pa.binary()) for b in (b"", b"", count_frequencies(n))]], ["kind", "file", "high", "low", "n"])
-        return pa.Table.from_batches([pack("word", word_keys, word_counts, n_files), pack("second", second, pairs, n_files), summary])
+        words = unpack(of_kind(rows, "word"))
+        rows = of_kind(rows, "triple")
+        keys, contexts, last, n = summed_triples(sent_keys(rows), numbers(rows, "last").astype(np.uint64) << HALF, numbers(rows, "n").astype(np.int64))
+        save_counts(folder, f"triple-{file}", keys, n[None])
+        save_counts(folder, f"triple-context-{file}", *context_sums(mixed(contexts), n))
+        pairs = summed((contexts << HALF) | (last >> HALF))
+        return pa.Table.from_batches([pack("word", *words, n_files), pack("pair", *pairs, n_files), frequency_row("triple frequency", file, n)])
+
+    return write
+
+
+def write_pairs(folder: str, n_files: int) -> Callable[[pa.Table], pa.Table]:
+    """Write one file of pairs and of their first words; returned are its word counts and how many pairs each word ends."""
+
+    def write(rows: pa.Table) -> pa.Table:
+        file = rows["file"][0].as_py()
+        words = unpack(of_kind(rows, "word"))
+        keys, n = unpack(of_kind(rows, "pair"))
+        save_counts(folder, f"pair-{file}", keys, n[None])
+        save_counts(folder, f"pair-context-{file}", *context_sums(keys >> HALF << HALF, n))
+        second = summed(keys << HALF)
+        found = [pack("word", *words, n_files), pack("second", *second, n_files), frequency_row("pair frequency", file, n)]
+        return pa.Table.from_batches([*found, *of_kind(rows, "triple frequency").select(found[0].schema.names).cast(found[0].schema).to_batches()])
 
     return write
 
@@ -151,13 +217,10 @@ def write_words(folder: str) -> Callable[[pa.Table], pa.Table]:
 
     def write(rows: pa.Table) -> pa.Table:
         file = rows["file"][0].as_py()
-        kinds = np.array(rows["kind"].to_pylist())
-        keys, n = unpack(rows.filter(pa.array(kinds == "word")))
-        second, pairs = unpack(rows.filter(pa.array(kinds == "second")))
-        save(folder, f"word-keys-{file}", keys)
-        save(folder, f"word-counts-{file}", n)
-        save(folder, f"second-keys-{file}", (second >> HALF).astype(np.uint32))
-        save(folder, f"second-counts-{file}", pairs.astype(np.uint32))
+        keys, n = unpack(of_kind(rows, "word"))
+        second, pairs = unpack(of_kind(rows, "second"))
+        save_counts(folder, f"word-{file}", keys, n[None])
+        save_counts(folder, f"second-{file}", second, pairs[None])
         found = [int(n.sum()), len(n), int(pairs.sum()), *np.frombuffer(count_frequencies(pairs), "<u4").tolist()]
         return pa.table({k: pa.array([v], pa.int64()) for k, v in zip(("tokens", "words", "pairs", "n1", "n2", "n3", "n4"), found, strict=True)})
 
@@ -174,19 +237,20 @@ def discounts(frequency: np.ndarray) -> np.ndarray:
 class NgramModel:
     """Where the count files are, and the totals and discounts of the whole corpus."""
 
-    def __init__(self, folder: str, n_files: int, totals: dict[str, int], pair_frequency: np.ndarray):
+    def __init__(self, folder: str, n_files: int, totals: dict[str, int], pair_frequency: np.ndarray, triple_frequency: np.ndarray):
         self.folder, self.n_files, self.totals = folder, n_files, totals
         self.pair_discounts = discounts(pair_frequency)
+        self.triple_discounts = discounts(triple_frequency)
         self.word_discounts = discounts([totals[f"n{i}"] for i in (1, 2, 3, 4)])
 
     def open(self) -> dict[str, list[np.ndarray]]:
         """The sorted arrays, mapped into memory."""
-        names = ("pair-keys", "pair-counts", "context-keys", "context-counts", "word-keys", "word-counts", "second-keys", "second-counts")
+        names = ("triple", "triple-context", "pair", "pair-context", "word", "second")
         return {name: [np.load(f"{self.folder}/{name}-{f}.npy", mmap_mode="r") for f in range(self.n_files)] for name in names}
 
 
 def train_ngram_model(texts: DataFrame) -> NgramModel:
-    """Count all words and pairs of the column ``text``; null and empty texts consist of the end token."""
+    """Count all words, pairs and triples of the column ``text``; null and empty texts consist of the end token."""
     spark = texts.sparkSession
     folder = shared_dir(spark, "ngrams").removeprefix("file:")
     if "://" in folder:
@@ -196,27 +260,41 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     n_files = 1 + n_bytes // FILE_BYTES
     blank = pack("pair", np.empty(0, np.uint64), np.empty(0, np.int64), n_files)  # every file exists, even without rows
     blanks = spark.createDataFrame(blank.to_pylist(), PACKED)
-    counts = count_ngrams(texts, n_files).union(blanks).groupBy("file").applyInArrow(write_pairs(folder, n_files), PACKED)
-    counts = store_table(counts.where("kind = 'frequency' or octet_length(n) > 0"), "counts")
-    words = counts.where("kind != 'frequency'").union(blanks).groupBy("file")
+    filled = F.expr("octet_length(n) > 0 or kind like '%frequency'")
+    triples = count_ngrams(texts, n_files).where(filled).union(blanks).groupBy("file").applyInArrow(write_triples(folder, n_files), PACKED)
+    pairs = triples.where(filled).union(blanks).groupBy("file").applyInArrow(write_pairs(folder, n_files), PACKED)
+    counts = store_table(pairs.where(filled), "counts")
+    words = counts.where("kind not like '%frequency'").union(blanks).groupBy("file")
     totals = words.applyInArrow(write_words(folder), "tokens long, words long, pairs long, n1 long, n2 long, n3 long, n4 long")
     totals = {k: int(v or 0) for k, v in totals.groupBy().sum().toDF(*totals.columns).first().asDict().items()}
-    frequency = sum((np.frombuffer(r["n"], "<u4").astype(np.int64) for r in counts.where("kind = 'frequency'").select("n").collect()), np.zeros(4, np.int64))
-    return NgramModel(folder, n_files, totals, frequency)
-
-
-def look_up(keys: list[np.ndarray], counts: list[np.ndarray], wanted: np.ndarray, bits: int) -> np.ndarray:
-    """Counts of sorted ``wanted`` keys of ``bits`` bits; 0 where a key is absent.  Count arrays may have several rows."""
-    edges = np.searchsorted(wanted, (np.arange(1, len(keys)) * (2**64 / len(keys))).astype(np.uint64) >> np.uint64(64 - bits))
-    found = np.zeros((*counts[0].shape[:-1], len(wanted)), np.int64)
-    for own_keys, own_counts, a, b in zip(keys, counts, [0, *edges], [*edges, len(wanted)], strict=True):
-        if len(own_keys) and a < b:
-            asked = wanted[a:b].astype(own_keys.dtype)
-            place = np.minimum(np.searchsorted(own_keys, asked), len(own_keys) - 1)
-            found[..., a:b] = np.where(own_keys[place] == asked, own_counts[..., place], 0)
+    frequency = {"pair frequency": np.zeros(4, np.int64), "triple frequency": np.zeros(4, np.int64)}
+    for r in counts.where("kind like '%frequency'").select("kind", "n").collect():
+        frequency[r["kind"]] += np.frombuffer(r["n"], "<u4")
+    return NgramModel(folder, n_files, totals, frequency["pair frequency"], frequency["triple frequency"])
+
+
+def look_up(files: list[np.ndarray], wanted: np.ndarray, n_rows: int = 1) -> np.ndarray:
+    """Rows of counts of sorted ``wanted`` keys; 0 where a key is absent."""
+    edges = np.searchsorted(wanted, (np.arange(1, len(files)) * (2**64 / len(files))).astype(np.uint64))
+    found = np.zeros((n_rows, len(wanted)), np.int64)
+    for file, a, b in zip(files, [0, *edges], [*edges, len(wanted)], strict=True):
+        n_once, n_more = int(file[0]), int(file[1])
+        once, more = file[2 : 2 + n_once], file[2 + n_once : 2 + n_once + n_more]
+        counts = file[2 + n_once + n_more :].reshape(n_rows, n_more)
+        for keys, own in ((once, None), (more, counts)):
+            if len(keys) and a < b:
+                place = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
+                hit = np.flatnonzero(keys[place] == wanted[a:b])
+                found[:, a + hit] = ONCE[:n_rows] if own is None else own[:, place[hit]]
     return found
 
 
+def interpolated(n: np.ndarray, context: np.ndarray, taken: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Chance of n-grams from their counts, the sums of their contexts and the chance by one word less."""
+    own = np.maximum(n - taken[np.minimum(n, 3)], 0) + (taken[1:] @ context[1:]) * lower
+    return np.where(context[0] > 0, own / np.maximum(context[0], 1), lower)
+
+
 def score_block(model: NgramModel, files: dict[str, list[np.ndarray]], parts: list[np.ndarray]) -> np.ndarray:
     """Per text: tokens, known tokens, add-one score and Kneser-Ney score, as rows of one array."""
     lengths = np.array([len(p) for p in parts])
@@ -224,25 +302,27 @@ def score_block(model: NgramModel, files: dict[str, list[np.ndarray]], parts: li
     words = np.concatenate(parts)
     distinct, word_of = np.unique(np.append(words, mixed(START)), return_inverse=True)
     total, n_words = model.totals["tokens"], model.totals["words"]
-    count = look_up(files["word-keys"], files["word-counts"], distinct, 64)
-    half = distinct >> HALF
-    second = look_up(files["second-keys"], files["second-counts"], half, 32)
-    context = look_up(files["context-keys"], files["context-counts"], half, 32)
+    count = look_up(files["word"], distinct)[0]
+    half = distinct >> HALF << HALF
+    second = look_up(files["second"], half)[0]
+    context = look_up(files["pair-context"], half, 4)
     taken = model.word_discounts
     all_pairs = max(model.totals["pairs"], 1)
     frequency = np.array([model.totals[f"n{i}"] for i in (1, 2)])
     free = frequency @ taken[1:3] + (n_words - frequency.sum()) * taken[3]
     lower = (np.maximum(second - taken[np.minimum(second, 3)], 0) + free / (n_words + 1)) / (all_pairs if total else 1)
 
-    pairs, pair_of = np.unique(pair_keys(words, ends), return_inverse=True)
-    pair = look_up(files["pair-keys"], files["pair-counts"], pairs, 64)[pair_of]
+    def found(name: str, keys: np.ndarray, n_rows: int = 1) -> np.ndarray:
+        keys, place = np.unique(keys, return_inverse=True)
+        return look_up(files[name], keys, n_rows)[:, place]
+
+    pairs = pair_keys(words, ends)
     before = np.append(word_of[-1], word_of[:-2])
     before[ends[:-1]] = word_of[-1]
     word_of = word_of[:-1]
-    taken = model.pair_discounts
-    seen = context[0][before]
-    rest = (taken[1:] @ context[1:])[before]
-    chance = np.where(seen > 0, (np.maximum(pair - taken[np.minimum(pair, 3)], 0) + rest * lower[word_of]) / np.maximum(seen, 1), lower[word_of])
+    chance = interpolated(found("pair", pairs)[0], context[:, before], model.pair_discounts, lower[word_of])
+    contexts = contexts_of(pairs, ends)
+    chance = interpolated(found("triple", triple_keys(contexts, words))[0], found("triple-context", mixed(contexts), 4), model.triple_discounts, chance)
     known = count[word_of]
     starts = ends - lengths
     values = (known > 0, np.log10((known + 1) / (total + n_words + 1)), np.log10(chance))
