@@ -68,3 +68,26 @@ def failure_gaps(states: DataFrame) -> DataFrame:
     inside = counted.where(F.col("failed") & (F.col("before") > 0) & (F.col("before") < F.col("all")))
     runs = inside.groupBy("sat_no", "before").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").cast("int").alias("failed_steps"))
     return runs.drop("before")
+
+
+def errors_of_age(sets: DataFrame) -> DataFrame:
+    """How far each set's position is from that of the object's next set, at the next set's epoch.
+
+    Rows are (sat_no, epoch_ts, next_epoch_ts, error_km).  The last set of
+    an object has nothing to be compared with; comparisons in which the orbit
+    model fails for either set are left out.
+    """
+    linked = with_neighbour(sets, PR.ELEMENT_INPUTS, later=True).where(F.col("neighbour").isNotNull())
+    spread = linked.repartition(sets.sparkSession.sparkContext.defaultParallelism, "sat_no", "epoch_ts")
+    aged = PR.propagate(spread.select("sat_no", *PR.ELEMENT_INPUTS, "neighbour", F.col("neighbour.epoch_ts").alias("ts"))).where("ok")
+    position = F.struct("x_km", "y_km", "z_km")
+    fresh = PR.propagate(aged.select("sat_no", F.col("epoch_ts").alias("since"), position.alias("aged"), "ts", "neighbour.*")).where("ok")
+    return fresh.select("sat_no", F.col("since").alias("epoch_ts"), F.col("ts").alias("next_epoch_ts"), F.sqrt(sum(((F.col(f"aged.{c}") - F.col(c)) ** 2 for c in ("x_km", "y_km", "z_km")), F.lit(0.0))).alias("error_km"))
+
+
+def error_by_age(errors: DataFrame) -> DataFrame:
+    """Number, mean and greatest of the errors for each age of a set in whole days."""
+    age = F.floor((F.unix_micros("next_epoch_ts") - F.unix_micros("epoch_ts")) / 86_400_000_000).cast("int")
+    return errors.groupBy(age.alias("age_days")).agg(
+        F.count("*").alias("comparisons"), F.avg("error_km").alias("mean_km"), F.max("error_km").alias("max_km")
+    )

@@ -598,6 +598,19 @@ def sgp4_init(epoch_jd, bstar, ecco, argpo_deg, inclo_deg, mo_deg, no_rev_day, n
     return s
 
 
+def repeated(s, rows):
+    """The state of the orbits ``rows`` of a state, in that order; an orbit may come several times."""
+    out = {k: v[rows] for k, v in s.items() if k not in ("deep_idx", "deep_terms")}
+    if "deep_idx" in s:
+        place = np.full(len(s["deep"]), -1)
+        place[s["deep_idx"]] = np.arange(len(s["deep_idx"]))
+        taken = place[rows][out["deep"]]
+        if len(taken):
+            out["deep_idx"] = np.nonzero(out["deep"])[0]
+            out["deep_terms"] = {k: v[taken] if np.ndim(v) else v for k, v in s["deep_terms"].items()}
+    return out
+
+
 def sgp4_propagate(s, tsince):
     """Position (km) and velocity (km/s) in TEME at ``tsince`` minutes from each row's epoch.
 

@@ -68,3 +68,8 @@ SELECT *, lag(epoch_ts) OVER w AS previous_epoch_ts, mean_motion - lag(mean_moti
   eccentricity - lag(eccentricity) OVER w AS eccentricity_change
 FROM counted WINDOW w AS (PARTITION BY sat_no ORDER BY epoch_ts)
 """
+
+
+def prediction_error_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far element sets drift as they age, measured against the next set of the same object."""
+    return SH.error_by_age(SH.errors_of_age(SH.sets_by_epoch(read_table(spark, data_dir, "element_sets"))))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitkit.operators import proximity as P
+from orbitkit.operators.groups import companions
 from orbitkit.operators.ordering import first_n, global_rank
 from orbitkit.sources import tracks as TR
 from orbitkit.sources.tables import read_table
@@ -140,3 +141,8 @@ def pair_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th percentile pair distances per run and step, exact pair count."""
     d = P.pair_distances(points(spark, data_dir), STEP_KEYS, with_names=False)
     return P.distance_quantiles(d, STEP_KEYS)
+
+
+def flying_together(spark: SparkSession, data_dir: str, max_km: float = 10.0) -> DataFrame:
+    """Groups of objects that stay within ``max_km`` of each other through a run, such as docked modules."""
+    return companions(points(spark, data_dir), "run", "seq_no", max_km)
