@@ -38,13 +38,15 @@ def station_passes(segments: DataFrame, lat_deg: float, lon_deg: float, height_k
     place, up = station_frame(lat_deg, lon_deg, height_km)
     seen = {axis: [F.col(axis)[0] - place[a], *terms(F.col(axis), DEGREE)[1:]] for a, axis in enumerate(AXES)}
     above = [sum((up[a] * seen[axis][k] for a, axis in enumerate(AXES[1:], 1)), up[0] * seen[AXES[0]][k]) for k in range(DEGREE + 1)]
-    risen = segments.select("sat_no", "start_ts", "end_ts", *[F.array(*seen[axis]).alias(axis) for axis in AXES], F.array(*above).alias("above"))
+    # Here x, y and z are polynomials of a whole segment, seen from the station.
+    stored = {**{axis[0]: F.array(*seen[axis]) for axis in AXES}, "above": F.array(*above)}
+    risen = with_stored(segments, **stored).drop(*AXES)
     ends = slices(risen).select("*", part_of("", F.col("begin")).alias("u0"), part_of("", F.col("finish")).alias("u1"), seconds_of("").alias("seconds"))
     heights = terms(F.col("above"), DEGREE)
     u0, u1 = F.col("u0"), F.col("u1")
     visible = ends.where((value(heights, u0) > 0) | (value(heights, u1) > 0) | ((slope(heights, u0) > 0) & (slope(heights, u1) < 0)))
-    local = {axis[0]: shifted(F.col(axis), u0, F.col("seconds"), DEGREE, SLICE_DEGREE) for axis in AXES}
-    paths = with_stored(visible, **local).select("sat_no", "begin", "finish", *local)
+    local = {axis[0]: shifted(F.col(axis[0]), u0, F.col("seconds"), DEGREE, SLICE_DEGREE) for axis in AXES}
+    paths = visible.select("sat_no", "begin", "finish", F.inline(F.array(F.struct(*[path.alias(name) for name, path in local.items()]))))
 
     def height(at: Column) -> Column:
         x, y, z = (value(p, at) * up[a] for a, p in enumerate(path_terms()))

@@ -6,12 +6,16 @@ job settings named in each docstring.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitkit.operators import proximity as P
 from orbitkit.operators.groups import companions
 from orbitkit.operators.ordering import first_n, global_rank
+from orbitkit.session import shared_dir
+from orbitkit.sinks.tables import BUCKETS, merge_latest, read_current
 from orbitkit.sources import tracks as TR
 from orbitkit.sources.tables import read_table
 
@@ -32,10 +36,29 @@ def parse_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("run", "sat_no", "name", "seq_no", "ts", "x_km", "y_km", "z_km", "speed_km_s")
 
 
+def upsert_tracks(tracks: DataFrame, root: str, buckets: int = BUCKETS) -> None:
+    """Merge exported track lines into the tables under ``root``: the newest track per run and object, and all its lines.
+
+    Lines may come in any order and again; older ones never replace newer ones.
+    """
+    lines = TR.parse_track_lines(tracks).where("usable")
+    merge_latest(lines.drop("usable"), os.path.join(root, "tracks"), ["run", "sat_no"], ["written_at", "line_id"], buckets)
+    merge_latest(lines.select("run", "sat_no", "line_id", "written_at"), os.path.join(root, "lines"), ["run", "sat_no", "line_id"], ["written_at"], buckets)
+
+
+def kept_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks merged by :func:`upsert_tracks`, with their sample count and the number of other lines of the same track."""
+    lines = read_current(spark, os.path.join(root, "lines")).groupBy("run", "sat_no").agg((F.count("*") - 1).alias("replaced"))
+    return read_current(spark, os.path.join(root, "tracks")).join(lines, ["run", "sat_no"]).select(
+        "run", "sat_no", "line_id", "written_at", F.size("pvt").cast("int").alias("samples"), "replaced"
+    )
+
+
 def latest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and object the line written last, with its sample count and replaced lines."""
-    t = TR.latest_tracks(_tracks(spark, data_dir))
-    return t.select("run", "sat_no", "line_id", "written_at", F.size("pvt").cast("int").alias("samples"), "replaced")
+    """Per run and object the line written last, merged into a keyed table, with its sample count and replaced lines."""
+    root = shared_dir(spark, "tracks")
+    upsert_tracks(_tracks(spark, data_dir), root)
+    return kept_tracks(spark, root)
 
 
 def count_objects(spark: SparkSession, data_dir: str) -> DataFrame:

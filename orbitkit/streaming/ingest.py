@@ -175,9 +175,14 @@ def unparsed_line_counts(spark: SparkSession, root: str) -> DataFrame:
     return unparsed.groupBy("file_name").agg(F.count("*").alias("lines"))
 
 
-def streaming_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream history lines; the final merged history per unordered pair, nearest first, NaN last."""
-    root = shared_dir(spark, "stream-histories")
+def streaming_history_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream history lines; the final merged history per unordered pair, nearest first, NaN last.
+
+    Lines that don't parse are set aside in ``root/unparsed``, and their
+    numbers by file are stored in ``root/unparsed-counts`` when the stream ends.
+    """
+    root = root or shared_dir(spark, "stream-histories")
     _run(table_stream(spark, data_dir, "pair_history_lines"), history_merge_handler(root), os.path.join(root, "checkpoint"))
+    unparsed_line_counts(spark, root).write.mode("overwrite").parquet(os.path.join(root, "unparsed-counts"))
     samples = read_current(spark, os.path.join(root, "samples"))
     return samples.groupBy("sat_a", "sat_b").agg(F.array_sort(F.collect_list(F.struct("distance_km", "ts"))).alias("samples"))
