@@ -50,11 +50,14 @@ def apply_line_rules(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 
 def drop_similar(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of similar ones.  Rows without an id stay."""
+    """Keep the document with the smallest id of each class of similar ones.  Rows without an id stay.
+
+    Of rows that share an id, all different texts stay.
+    """
     ship_package(spark)
     classes = similar_classes(documents, SHINGLE_WORDS, LEAST_SHARED_PERCENT)
     first = classes.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    one_each = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one_each = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return one_each.unionByName(documents.where(F.col("doc_id").isNull()))
 
 
