@@ -48,3 +48,11 @@ def test_no_language_to_learn(spark):
     documents = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 - 7", None)], "doc_id long, text string, lang string")
     found = corpus_pipeline.identify_languages(spark, documents, "").collect()
     assert [(r.doc_id, r.lang) for r in found] == [(1, "und")]
+
+
+def test_different_texts_of_one_id_stay(spark):
+    """Texts made up for the test: an id is shared by a copy of another document and by a text of its own."""
+    one, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    documents = spark.createDataFrame([(3, one), (5, one), (5, other), (5, other), (8, "short"), (8, "brief")], "doc_id long, text string")
+    kept = {tuple(r) for r in corpus_pipeline.drop_similar(spark, documents, "").collect()}
+    assert {text for _, text in kept} == {one, other, "short", "brief"} and (3, one) in kept
