@@ -40,18 +40,10 @@ def _floats(arr: pa.Array) -> np.ndarray:
 def propagate_batch(batch: pa.RecordBatch, ts_col: str) -> pa.RecordBatch:
     """Append TEME position/velocity, ``model_error`` and ``ok`` to one Arrow batch."""
     n = batch.num_rows
-    cols = {name: batch.column(name) for name in ELEMENT_INPUTS + [ts_col]}
-    epoch_us = _micros(cols["epoch_ts"])
-    ts_us = _micros(cols[ts_col])
-    epoch_jd = epoch_us / 86_400e6 + 2440587.5
-    tsince_min = (ts_us - epoch_us) / 60e6
+    elements = _element_arrays(batch, "")
+    epoch_us, ts_us = elements[0], _micros(batch.column(ts_col))
     if n:
-        state = K.sgp4_init(
-            epoch_jd, _floats(cols["bstar"]), _floats(cols["eccentricity"]), _floats(cols["arg_perigee_deg"]),
-            _floats(cols["inclination_deg"]), _floats(cols["mean_anomaly_deg"]), _floats(cols["mean_motion_rev_day"]),
-            _floats(cols["raan_deg"]),
-        )
-        r, v, err = K.sgp4_propagate(state, tsince_min)
+        r, v, err = K.sgp4_propagate(_orbits(elements), (ts_us - epoch_us) / 60e6)
         missing = ~np.isfinite(epoch_us) | ~np.isfinite(ts_us)
         err = np.where(missing & (err == 0), 5, err)
     else:
@@ -169,10 +161,20 @@ def _element_arrays(batch: pa.RecordBatch, prefix: str) -> list[np.ndarray]:
     ]
 
 
+def _orbits(elements: list[np.ndarray]) -> dict:
+    """The model's state for every row; neighbouring rows with equal elements, such as those of a grid, are set up once."""
+    changed = np.zeros(len(elements[0]), bool)
+    changed[:1] = True
+    for e in elements:
+        changed[1:] |= e[1:] != e[:-1]
+    first = [e[changed] for e in elements]
+    state = K.sgp4_init(first[0] / 86_400e6 + 2440587.5, *first[1:])
+    return state if changed.all() else K.repeated(state, np.cumsum(changed) - 1)
+
+
 def _positions(elements: list[np.ndarray], t_us: np.ndarray, reps: int):
-    epoch_us = np.repeat(elements[0], reps)
-    state = K.sgp4_init(epoch_us / 86_400e6 + 2440587.5, *[np.repeat(e, reps) for e in elements[1:]])
-    r, _, err = K.sgp4_propagate(state, (t_us - epoch_us) / 60e6)
+    repeated = [np.repeat(e, reps) for e in elements]
+    r, _, err = K.sgp4_propagate(_orbits(repeated), (t_us - repeated[0]) / 60e6)
     return r, err
 
 
