@@ -3,8 +3,10 @@
 Tasks count the triples of their own texts, then the counts of one hash range
 meet in one task, which writes them as sorted arrays.  Pairs count by how many
 distinct triples they end, and words by how many distinct pairs they end, so
-each order is gathered from the files of the next higher one.  Scoring tasks map those files into memory, so all workers of a
-machine share one copy and only the pages that are read take up memory.
+each order is gathered from the files of the next higher one.  Keys that share
+their first words are neighbours, so the sums of a context are read from its
+range.  Scoring tasks map those files into memory, so all workers of a machine
+share one copy and only the pages that are read take up memory.
 
 The folder of ``spark.checkpoint.dir`` must be mounted on every worker, since
 files can only be mapped from a file system.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitkit.llm.shared import in_fold, mixed, read_documents, text_bytes, word_hashes
-from orbitkit.session import shared_dir, ship_package, store_table
+from orbitkit.session import shared_dir, ship_package
 
 #: Stand for the end of a text, which is a token, and for what precedes its first word.
 END, START = np.uint64(1), np.uint64(2)
@@ -33,12 +36,15 @@ SCORED_TOKENS = 500_000
 #: Text bytes for each file of counts.
 FILE_BYTES = 16 << 20
 
+#: Count files that one worker keeps mapped; the one that was used longest ago makes room.
+MOST_MAPPED = 10_000
+
 HALF = np.uint64(32)
-#: Bits of a triple's key that come from its first two words, so that triples with the same ones share a file.
-CONTEXT_BITS = np.uint64(24)
-#: Counts of what occurs once: its total, and how many n-grams in it occur once, twice and more often.
-ONCE = np.array([[1], [1], [0], [0]])
-PACKED = "kind string, file int, high binary, low binary, last binary, n binary"
+#: Low bits of a triple's key, which tell its last word.  The others come from its first two words, so triples that
+#: begin alike are neighbours.
+LAST_BITS = np.uint64(24)
+ROWS = "kind string, file int, high binary, low binary, last binary, n binary, summary array<long>"
+SCHEMA = pa.schema([("kind", pa.string()), ("file", pa.int32()), *[(c, pa.binary()) for c in ("high", "low", "last", "n")], ("summary", pa.list_(pa.int64()))])
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -65,10 +71,8 @@ def contexts_of(pairs: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def triple_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of triples: the first bits tell the context's range, the others the whole triple."""
     context = mixed(contexts)
-    whole = mixed(context ^ mixed(words >> HALF))
-    return (context >> (np.uint64(64) - CONTEXT_BITS) << (np.uint64(64) - CONTEXT_BITS)) | (whole >> CONTEXT_BITS)
+    return (context >> LAST_BITS << LAST_BITS) | (mixed(context ^ mixed(words >> HALF)) >> (np.uint64(64) - LAST_BITS))
 
 
 def summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -94,28 +98,55 @@ def summed_triples(contexts: np.ndarray, words: np.ndarray, n: np.ndarray | None
     return keys[first], contexts[order[first]], words[order[first]], total
 
 
+def file_slices(keys: np.ndarray, n_files: int) -> Iterator[tuple[int, int, int]]:
+    """(file, start, end) of sorted keys, for files that get any.  Files are equal ranges of the first 32 bits."""
+    starts = np.array([-(-(f << 32) // n_files) for f in range(1, n_files)], np.uint64) << HALF
+    edges = [0, *np.searchsorted(keys, starts).tolist(), len(keys)]
+    return ((f, a, b) for f, (a, b) in enumerate(zip(edges, edges[1:])) if a < b)
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, after their length."""
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unsqueezed(column: pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
+    return [np.frombuffer(pa.decompress(b[8:], int.from_bytes(b[:8], "little"), "zstd", asbytes=True), dtype) for b in column.to_pylist()]
+
+
 def pack(kind: str, keys: np.ndarray, n: np.ndarray, n_files: int, contexts: np.ndarray | None = None, words: np.ndarray | None = None) -> pa.RecordBatch:
-    """Sorted counts as one row per file, files being equal ranges of keys.  Triples travel as contexts and words."""
-    edges = np.searchsorted(keys, (np.arange(n_files + 1) * (2**64 / n_files)).clip(0, 2**64 - 2048).astype(np.uint64))
-    edges[-1] = len(keys)
+    """Sorted counts as one row per file.  Triples travel as contexts and words.
+
+    What occurs once comes first and travels without its count.
+    """
     sent = keys if contexts is None else contexts
     last = np.empty(0, np.uint64) if words is None else words >> HALF
-    parts = list(zip(edges, edges[1:]))
-    columns = [pa.array([x[a:b].astype("<u4").tobytes() for a, b in parts], pa.binary()) for x in (sent >> HALF, sent & np.uint64(2**32 - 1), last, n)]
-    return pa.RecordBatch.from_arrays([pa.array([kind] * n_files), pa.array(range(n_files), pa.int32()), *columns], ["kind", "file", "high", "low", "last", "n"])
-
-
-def numbers(rows: pa.Table, column: str) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[column].to_pylist()), "<u4")
+    rows = []
+    for file, a, b in file_slices(keys, n_files):
+        order = a + np.lexsort([sent[a:b], n[a:b] > 1])
+        own = sent[order]
+        parts = (own >> HALF, own & np.uint64(2**32 - 1), last[order] if len(last) else last)
+        counts = n[order]
+        rows.append([kind, file, *[squeezed(x.astype("<u4")) for x in parts], squeezed(counts[counts > 1].astype("<u8")), None])
+    return pa.RecordBatch.from_pylist([dict(zip(SCHEMA.names, r, strict=True)) for r in rows], schema=SCHEMA)
 
 
-def sent_keys(rows: pa.Table) -> np.ndarray:
-    return (numbers(rows, "high").astype(np.uint64) << HALF) | numbers(rows, "low")
+def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sent keys, last words and counts of packed rows."""
+    high, low, last = (np.concatenate([np.empty(0, "<u4"), *unsqueezed(rows[c], "<u4")]).astype(np.uint64) for c in ("high", "low", "last"))
+    n = np.ones(len(high), np.int64)
+    end = 0
+    for size, counts in zip(map(len, unsqueezed(rows["high"], "<u4")), unsqueezed(rows["n"], "<u8"), strict=True):
+        end += size
+        n[end - len(counts) : end] = counts
+    return (high << HALF) | low, last << HALF, n
 
 
-def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and summed counts of packed rows."""
-    return summed(sent_keys(rows), numbers(rows, "n").astype(np.int64))
+def summary_row(kind: str, file: int, n: np.ndarray) -> pa.RecordBatch:
+    """The sum of counts, their number, and how many of them are 1, 2, 3 and 4."""
+    summary = [int(n.sum()), len(n), *np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist()]
+    return pa.RecordBatch.from_pylist([{"kind": kind, "file": file, "summary": summary}], schema=SCHEMA)
 
 
 def count_ngrams(texts: DataFrame, n_files: int) -> DataFrame:
@@ -140,7 +171,7 @@ def count_ngrams(texts: DataFrame, n_files: int) -> DataFrame:
         if parts:
             yield from counted(parts)
 
-    return texts.select("text").mapInArrow(count, PACKED)
+    return texts.select("text").mapInArrow(count, ROWS)
 
 
 def save(folder: str, name: str, array: np.ndarray) -> None:
@@ -151,29 +182,11 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}.npy")
 
 
-def count_frequencies(n: np.ndarray) -> bytes:
-    """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype("<u4").tobytes()
-
-
 def save_counts(folder: str, name: str, keys: np.ndarray, n: np.ndarray) -> None:
-    """Write sorted keys and rows of counts as one array.  Most keys occur once: they come first, without counts."""
-    once = n[0] == 1
-    parts = [np.array([once.sum(), (~once).sum()]), keys[once], keys[~once], n[:, ~once].ravel()]
-    save(folder, name, np.concatenate([p.astype(np.uint64) for p in parts]))
-
-
-def context_sums(contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct contexts in order, with the sum of their counts and how many of these are 1, 2 and more."""
-    order = np.argsort(contexts, kind="stable")
-    contexts, n = contexts[order], n[order]
-    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[: len(contexts)])
-    return contexts[first], np.array([np.add.reduceat(x.astype(np.int64), first) if len(first) else x for x in (n, n == 1, n == 2, n > 2)], dtype=np.int64)
-
-
-def frequency_row(kind: str, file: int, n: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([kind]), pa.array([file], pa.int32()), *[pa.array([b], pa.binary()) for b in (b"", b"", b"", count_frequencies(n))]]
-    return pa.RecordBatch.from_arrays(columns, ["kind", "file", "high", "low", "last", "n"])
+    """Write sorted keys as one array: those that occur once, twice and more often, then running sums of the last ones' counts."""
+    parts = [keys[n == 1], keys[n == 2], keys[n > 2]]
+    sums = np.append(0, np.cumsum(n[n > 2]))
+    save(folder, name, np.concatenate([np.array([len(p) for p in parts], np.uint64), *parts, sums.astype(np.uint64)]))
 
 
 def of_kind(rows: pa.Table, kind: str) -> pa.Table:
@@ -181,52 +194,51 @@ def of_kind(rows: pa.Table, kind: str) -> pa.Table:
 
 
 def write_triples(folder: str, n_files: int) -> Callable[[pa.Table], pa.Table]:
-    """Write one file of triples and of their contexts; returned are its word counts and how many triples each pair ends."""
+    """Write one file of words and one of triples; returned is how many triples each pair ends."""
 
     def write(rows: pa.Table) -> pa.Table:
         file = rows["file"][0].as_py()
-        words = unpack(of_kind(rows, "word"))
-        rows = of_kind(rows, "triple")
-        keys, contexts, last, n = summed_triples(sent_keys(rows), numbers(rows, "last").astype(np.uint64) << HALF, numbers(rows, "n").astype(np.int64))
-        save_counts(folder, f"triple-{file}", keys, n[None])
-        save_counts(folder, f"triple-context-{file}", *context_sums(mixed(contexts), n))
-        pairs = summed((contexts << HALF) | (last >> HALF))
-        return pa.Table.from_batches([pack("word", *words, n_files), pack("pair", *pairs, n_files), frequency_row("triple frequency", file, n)])
+        found, _, n_words = unpack(of_kind(rows, "word"))
+        words, n_words = summed(found, n_words)
+        save_counts(folder, f"word-{file}", words, n_words)
+        keys, contexts, last, n = summed_triples(*unpack(of_kind(rows, "triple")))
+        save_counts(folder, f"triple-{file}", keys, n)
+        pairs = pack("pair", *summed((contexts << HALF) | (last >> HALF)), n_files)
+        return pa.Table.from_batches([pairs, summary_row("word", file, n_words), summary_row("triple", file, n)])
 
     return write
 
 
 def write_pairs(folder: str, n_files: int) -> Callable[[pa.Table], pa.Table]:
-    """Write one file of pairs and of their first words; returned are its word counts and how many pairs each word ends."""
+    """Write one file of pairs; returned is how many pairs each word ends."""
 
     def write(rows: pa.Table) -> pa.Table:
         file = rows["file"][0].as_py()
-        words = unpack(of_kind(rows, "word"))
-        keys, n = unpack(of_kind(rows, "pair"))
-        save_counts(folder, f"pair-{file}", keys, n[None])
-        save_counts(folder, f"pair-context-{file}", *context_sums(keys >> HALF << HALF, n))
-        second = summed(keys << HALF)
-        found = [pack("word", *words, n_files), pack("second", *second, n_files), frequency_row("pair frequency", file, n)]
-        return pa.Table.from_batches([*found, *of_kind(rows, "triple frequency").select(found[0].schema.names).cast(found[0].schema).to_batches()])
+        found, _, n = unpack(of_kind(rows, "pair"))
+        keys, n = summed(found, n)
+        save_counts(folder, f"pair-{file}", keys, n)
+        return pa.Table.from_batches([pack("second", *summed(keys << HALF), n_files), summary_row("pair", file, n), *summaries(rows)])
 
     return write
 
 
-def write_words(folder: str) -> Callable[[pa.Table], pa.Table]:
-    """Write one file of words, with how often each occurs and in how many pairs it comes second."""
+def write_seconds(folder: str) -> Callable[[pa.Table], pa.Table]:
+    """Write one file that tells in how many pairs each word comes second."""
 
     def write(rows: pa.Table) -> pa.Table:
         file = rows["file"][0].as_py()
-        keys, n = unpack(of_kind(rows, "word"))
-        second, pairs = unpack(of_kind(rows, "second"))
-        save_counts(folder, f"word-{file}", keys, n[None])
-        save_counts(folder, f"second-{file}", second, pairs[None])
-        found = [int(n.sum()), len(n), int(pairs.sum()), *np.frombuffer(count_frequencies(pairs), "<u4").tolist()]
-        return pa.table({k: pa.array([v], pa.int64()) for k, v in zip(("tokens", "words", "pairs", "n1", "n2", "n3", "n4"), found, strict=True)})
+        found, _, n = unpack(of_kind(rows, "second"))
+        keys, n = summed(found, n)
+        save_counts(folder, f"second-{file}", keys, n)
+        return pa.Table.from_batches([summary_row("second", file, n), *summaries(rows)])
 
     return write
 
 
+def summaries(rows: pa.Table) -> list[pa.RecordBatch]:
+    return rows.filter(pc.is_valid(rows["summary"])).select(SCHEMA.names).cast(SCHEMA).to_batches()
+
+
 def discounts(frequency: np.ndarray) -> np.ndarray:
     """What counts of 0, 1, 2 and more lose, given how many n-grams occur once to four times."""
     n = np.maximum(np.asarray(frequency, dtype=float), 1)
@@ -237,55 +249,63 @@ def discounts(frequency: np.ndarray) -> np.ndarray:
 class NgramModel:
     """Where the count files are, and the totals and discounts of the whole corpus."""
 
-    def __init__(self, folder: str, n_files: int, totals: dict[str, int], pair_frequency: np.ndarray, triple_frequency: np.ndarray):
-        self.folder, self.n_files, self.totals = folder, n_files, totals
-        self.pair_discounts = discounts(pair_frequency)
-        self.triple_discounts = discounts(triple_frequency)
-        self.word_discounts = discounts([totals[f"n{i}"] for i in (1, 2, 3, 4)])
+    def __init__(self, folder: str, n_files: int, totals: dict[str, list[int]]):
+        self.folder, self.n_files = folder, n_files
+        self.tokens, self.words = totals["word"][:2]
+        self.pairs, self.second_frequency = totals["second"][0], totals["second"][1:4]
+        self.discounts = {kind: discounts(totals[kind][2:]) for kind in ("second", "pair", "triple")}
 
-    def open(self) -> dict[str, list[np.ndarray]]:
-        """The sorted arrays, mapped into memory."""
-        names = ("triple", "triple-context", "pair", "pair-context", "word", "second")
-        return {name: [np.load(f"{self.folder}/{name}-{f}.npy", mmap_mode="r") for f in range(self.n_files)] for name in names}
+    def load(self, kind: str, file: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Keys that occur once, twice and more often, and the running sums of the last, mapped into memory."""
+        whole = np.asarray(np.load(f"{self.folder}/{kind}-{file}.npy", mmap_mode="r"))
+        ends = 3 + np.cumsum(whole[:3].astype(np.int64))
+        return [whole[a:b] for a, b in zip([3, *ends], ends)], whole[ends[2] :].view(np.int64)
 
 
 def train_ngram_model(texts: DataFrame) -> NgramModel:
     """Count all words, pairs and triples of the column ``text``; null and empty texts consist of the end token."""
     spark = texts.sparkSession
+    ship_package(spark)
     folder = shared_dir(spark, "ngrams").removeprefix("file:")
     if "://" in folder:
         raise ValueError(f"the n-gram model needs a mounted folder in spark.checkpoint.dir, not {folder}")
     os.makedirs(folder)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_files = 1 + n_bytes // FILE_BYTES
-    blank = pack("pair", np.empty(0, np.uint64), np.empty(0, np.int64), n_files)  # every file exists, even without rows
-    blanks = spark.createDataFrame(blank.to_pylist(), PACKED)
-    filled = F.expr("octet_length(n) > 0 or kind like '%frequency'")
-    triples = count_ngrams(texts, n_files).where(filled).union(blanks).groupBy("file").applyInArrow(write_triples(folder, n_files), PACKED)
-    pairs = triples.where(filled).union(blanks).groupBy("file").applyInArrow(write_pairs(folder, n_files), PACKED)
-    counts = store_table(pairs.where(filled), "counts")
-    words = counts.where("kind not like '%frequency'").union(blanks).groupBy("file")
-    totals = words.applyInArrow(write_words(folder), "tokens long, words long, pairs long, n1 long, n2 long, n3 long, n4 long")
-    totals = {k: int(v or 0) for k, v in totals.groupBy().sum().toDF(*totals.columns).first().asDict().items()}
-    frequency = {"pair frequency": np.zeros(4, np.int64), "triple frequency": np.zeros(4, np.int64)}
-    for r in counts.where("kind like '%frequency'").select("kind", "n").collect():
-        frequency[r["kind"]] += np.frombuffer(r["n"], "<u4")
-    return NgramModel(folder, n_files, totals, frequency["pair frequency"], frequency["triple frequency"])
-
-
-def look_up(files: list[np.ndarray], wanted: np.ndarray, n_rows: int = 1) -> np.ndarray:
-    """Rows of counts of sorted ``wanted`` keys; 0 where a key is absent."""
-    edges = np.searchsorted(wanted, (np.arange(1, len(files)) * (2**64 / len(files))).astype(np.uint64))
-    found = np.zeros((n_rows, len(wanted)), np.int64)
-    for file, a, b in zip(files, [0, *edges], [*edges, len(wanted)], strict=True):
-        n_once, n_more = int(file[0]), int(file[1])
-        once, more = file[2 : 2 + n_once], file[2 + n_once : 2 + n_once + n_more]
-        counts = file[2 + n_once + n_more :].reshape(n_rows, n_more)
-        for keys, own in ((once, None), (more, counts)):
-            if len(keys) and a < b:
+    blanks = spark.range(n_files).select(F.lit("blank"), F.col("id").cast("int"), *[F.lit(None)] * 5)  # every file exists, even without rows
+    rows = count_ngrams(texts, n_files)
+    for write in (write_triples(folder, n_files), write_pairs(folder, n_files), write_seconds(folder)):
+        rows = rows.union(blanks).groupBy("file").applyInArrow(write, ROWS)
+    totals = rows.groupBy("kind").agg(F.array(*[F.sum(F.col("summary")[i]) for i in range(6)]).alias("totals"))
+    return NgramModel(folder, n_files, {r.kind: r.totals for r in totals.collect()})
+
+
+Files = Callable[[str, int], tuple[list[np.ndarray], np.ndarray]]
+
+
+def counts_of(load: Files, n_files: int, kind: str, wanted: np.ndarray) -> np.ndarray:
+    """Counts of sorted ``wanted`` keys; 0 where a key is absent."""
+    found = np.zeros(len(wanted), np.int64)
+    for file, a, b in file_slices(wanted, n_files):
+        sections, sums = load(kind, file)
+        for n, keys in enumerate(sections, 1):
+            if len(keys):
                 place = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
                 hit = np.flatnonzero(keys[place] == wanted[a:b])
-                found[:, a + hit] = ONCE[:n_rows] if own is None else own[:, place[hit]]
+                found[a + hit] = n if n < 3 else sums[place[hit] + 1] - sums[place[hit]]
+    return found
+
+
+def context_sums(load: Files, n_files: int, kind: str, contexts: np.ndarray, bits: np.uint64) -> np.ndarray:
+    """For each of the sorted contexts, over the keys that differ from it in the last ``bits`` only: the sum of counts, and how many are 1, 2 and more."""
+    found = np.zeros((4, len(contexts)), np.int64)
+    for file, a, b in file_slices(contexts, n_files):
+        sections, sums = load(kind, file)
+        for n, keys in enumerate(sections, 1):
+            start = np.searchsorted(keys, contexts[a:b])
+            end = np.searchsorted(keys, contexts[a:b] | ((np.uint64(1) << bits) - np.uint64(1)), side="right")
+            found[n, a:b] = end - start
+            found[0, a:b] += n * (end - start) if n < 3 else sums[end] - sums[start]
     return found
 
 
@@ -295,37 +315,32 @@ def interpolated(n: np.ndarray, context: np.ndarray, taken: np.ndarray, lower: n
     return np.where(context[0] > 0, own / np.maximum(context[0], 1), lower)
 
 
-def score_block(model: NgramModel, files: dict[str, list[np.ndarray]], parts: list[np.ndarray]) -> np.ndarray:
+def score_block(model: NgramModel, load: Files, parts: list[np.ndarray]) -> np.ndarray:
     """Per text: tokens, known tokens, add-one score and Kneser-Ney score, as rows of one array."""
     lengths = np.array([len(p) for p in parts])
     ends = np.cumsum(lengths)
     words = np.concatenate(parts)
-    distinct, word_of = np.unique(np.append(words, mixed(START)), return_inverse=True)
-    total, n_words = model.totals["tokens"], model.totals["words"]
-    count = look_up(files["word"], distinct)[0]
-    half = distinct >> HALF << HALF
-    second = look_up(files["second"], half)[0]
-    context = look_up(files["pair-context"], half, 4)
-    taken = model.word_discounts
-    all_pairs = max(model.totals["pairs"], 1)
-    frequency = np.array([model.totals[f"n{i}"] for i in (1, 2)])
-    free = frequency @ taken[1:3] + (n_words - frequency.sum()) * taken[3]
-    lower = (np.maximum(second - taken[np.minimum(second, 3)], 0) + free / (n_words + 1)) / (all_pairs if total else 1)
-
-    def found(name: str, keys: np.ndarray, n_rows: int = 1) -> np.ndarray:
+    distinct, word_of = np.unique(words, return_inverse=True)
+    count = counts_of(load, model.n_files, "word", distinct)
+    second = counts_of(load, model.n_files, "second", distinct >> HALF << HALF)
+    taken = model.discounts["second"]
+    n_seconds, once, twice = model.second_frequency
+    free = np.array([once, twice, n_seconds - once - twice]) @ taken[1:]
+    lower = (np.maximum(second - taken[np.minimum(second, 3)], 0) + free / (model.words + 1)) / max(model.pairs, 1) if model.tokens else np.ones(len(distinct))
+
+    def next_order(kind: str, keys: np.ndarray, bits: np.uint64, chance: np.ndarray) -> np.ndarray:
         keys, place = np.unique(keys, return_inverse=True)
-        return look_up(files[name], keys, n_rows)[:, place]
+        contexts, context_of = np.unique(keys >> bits << bits, return_inverse=True)
+        n = counts_of(load, model.n_files, kind, keys)
+        sums = context_sums(load, model.n_files, kind, contexts, bits)
+        return interpolated(n[place], sums[:, context_of[place]], model.discounts[kind], chance)
 
     pairs = pair_keys(words, ends)
-    before = np.append(word_of[-1], word_of[:-2])
-    before[ends[:-1]] = word_of[-1]
-    word_of = word_of[:-1]
-    chance = interpolated(found("pair", pairs)[0], context[:, before], model.pair_discounts, lower[word_of])
-    contexts = contexts_of(pairs, ends)
-    chance = interpolated(found("triple", triple_keys(contexts, words))[0], found("triple-context", mixed(contexts), 4), model.triple_discounts, chance)
+    chance = next_order("pair", pairs, HALF, lower[word_of])
+    chance = next_order("triple", triple_keys(contexts_of(pairs, ends), words), LAST_BITS, chance)
     known = count[word_of]
     starts = ends - lengths
-    values = (known > 0, np.log10((known + 1) / (total + n_words + 1)), np.log10(chance))
+    values = (known > 0, np.log10((known + 1) / (model.tokens + model.words + 1)), np.log10(chance))
     return np.array([lengths, *[np.add.reduceat(v.astype(float), starts) for v in values]])
 
 
@@ -333,17 +348,17 @@ def text_score(text: Column, model: NgramModel) -> Column:
     """struct(n_tokens, n_known, base_score, score) of each text, the end token included; null counts as empty."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        files = model.open()
+        load = lru_cache(MOST_MAPPED)(model.load)
         for texts in batches:
             found, parts, size = [], [], 0
             for text in text_bytes(texts):
                 parts.append(tokens(text))
                 size += len(parts[-1])
                 if size >= SCORED_TOKENS:
-                    found.append(score_block(model, files, parts))
+                    found.append(score_block(model, load, parts))
                     parts, size = [], 0
             if parts:
-                found.append(score_block(model, files, parts))
+                found.append(score_block(model, load, parts))
             n, known, base, own = np.concatenate([np.empty((4, 0)), *found], axis=1)
             columns = [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(own)]
             yield pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base_score", "score"])
@@ -353,9 +368,8 @@ def text_score(text: Column, model: NgramModel) -> Column:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a model that never saw the held-out seventh."""
-    ship_package(spark)
     documents = read_documents(spark, data_dir)
     held_out = in_fold(F.col("doc_id"), 7, 2)
     model = train_ngram_model(documents.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), text_score(F.col("text"), model).alias("found"))
-    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.totals["tokens"]).cast("long").alias("train_tokens"), "found.base_score", "found.score")
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score")
