@@ -10,9 +10,10 @@ other values.  All links count, so classes of linked documents are exact.
   differ is at most the number of shingles in one set but not in both.  Linked
   sets of one size band differ in at most d shingles, so of more than d blocks
   some are equal (pigeonhole), and an equality join on blocks finds every link.
-- Blocks with few shingles are weak evidence.  With k blocks, k - d - 1 may be
-  left out; each set leaves out its weakest in an order that depends on block
-  content only, so of the blocks that two linked sets share one is always left.
+- Blocks that many sets hold are weak evidence, such as those of a passage that
+  many texts quote.  With k blocks, k - d - 1 may be left out; each set leaves out
+  its most frequent ones, in an order that is the same for all sets, so of the
+  blocks that two linked sets share one is always left.
 - Candidates that hang together go to one task, which compares bit sketches
   and then the sets themselves.  A very large cluster is cut into parts and
   every pair of parts is compared in its own task.
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitkit.llm.components import connected_components
@@ -36,6 +37,8 @@ SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 #: Each size band ends at this multiple of its start.
 BAND_RATIO = 1.6
+#: More than there are size bands.
+BANDS = 64
 #: Bits of the sketches that are compared before sets.
 SKETCH_BITS = 1024
 #: Shingles of one cluster that a single task compares, about.
@@ -74,14 +77,18 @@ def size_bands(longest: int, least_percent: int) -> list[int]:
     return bands
 
 
-def block_keys(found: np.ndarray, least_percent: int = LEAST_PERCENT) -> np.ndarray:
-    """Keys of the parity blocks that a set brings to the join: its own size band, and the next if partners lie there."""
+def block_keys(found: np.ndarray, least_percent: int = LEAST_PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parity blocks of a set, in its own size band and in the next if partners lie there.
+
+    The second array holds, for each key, ``BANDS`` times the number of blocks
+    of that band that the set may leave out, plus the band's number.
+    """
     n = len(found)
     largest = largest_partner(n, least_percent)
     bands = size_bands(largest, least_percent)
     own = int(np.searchsorted(bands, n, side="right")) - 1
     differing = most_different(n + largest, least_percent)
-    keys = [np.empty(0, np.uint64)]
+    keys, spare = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for band in range(max(own, 0), len(bands) - 1):
         if band > own and largest < bands[band]:
             break
@@ -89,33 +96,34 @@ def block_keys(found: np.ndarray, least_percent: int = LEAST_PERCENT) -> np.ndar
         n_blocks = at_most + 2 + at_most // 6
         # Hashes are sorted, so blocks that are ranges of hash values are slices.
         edges = np.searchsorted(found, (np.arange(1, n_blocks) * (2**64 / n_blocks)).astype(np.uint64))
-        counts = np.diff(edges, prepend=0, append=n)
         prefix = np.append(np.uint64(0), np.bitwise_xor.accumulate(mixed(found)))
-        ends = np.cumsum(counts)
-        parity = prefix[ends] ^ prefix[ends - counts]
-        kept = np.lexsort([parity, counts])[n_blocks - differing - 1 :]
-        keys.append(mixed(parity[kept] ^ mixed(kept.astype(np.uint64) + np.uint64(band << 40))))
-    return np.concatenate(keys)
+        parity = prefix[np.append(edges, n)] ^ prefix[np.append(0, edges)]
+        keys.append(mixed(parity ^ mixed(np.arange(n_blocks, dtype=np.uint64) + np.uint64(band << 40))))
+        spare.append(np.full(n_blocks, (n_blocks - differing - 1) * BANDS + band))
+    return np.concatenate(keys), np.concatenate(spare)
 
 
 def profiles(documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its block keys."""
+    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its blocks (see :func:`block_keys`)."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, first, second, keys = [], [], [], []
+            n, first, second, keys, spare = [], [], [], [], []
             for text in text_bytes(batch["text"]):
                 found = shingles(text, shingle_words)
                 n.append(len(found))
                 first.append(int(found.sum().view(np.int64)) if len(found) else 0)
                 second.append(int(mixed(found).sum().view(np.int64)) if len(found) else 0)
-                keys.append(block_keys(found, least_percent) if len(found) else np.empty(0, np.uint64))
+                own_keys, own_spare = block_keys(found, least_percent) if len(found) else (np.empty(0, np.uint64), np.empty(0, np.int64))
+                keys.append(own_keys)
+                spare.append(own_spare)
             ends = np.cumsum([0] + [len(k) for k in keys])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)))
+            blocks = [pa.array(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)), pa.array(np.concatenate([*spare, np.empty(0, np.int64)]))]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(blocks, ["key", "spare"]))
             columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum_a", "sum_b", "blocks"])
 
-    kind = "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"
+    kind = "doc_id long, n_shingles long, sum_a long, sum_b long, blocks array<struct<key: long, spare: long>>"
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(profile, kind)
 
 
@@ -162,6 +170,22 @@ def compare_cluster(shingle_words: int, least_percent: int) -> Callable[[pa.Tabl
     return compare
 
 
+def block_edges(blocks: DataFrame) -> DataFrame:
+    """Edges (a, b) that hold sets together which share a block that none of them leaves out; needs doc_id, key and spare.
+
+    Only blocks that several sets hold are ranked.  A set that holds no more of
+    them than it may leave out is linked with nothing.
+    """
+    shared = blocks.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = blocks.join(shared.hint("shuffle_hash"), "key")
+    most_frequent = Window.partitionBy("doc_id", "spare").orderBy(F.desc("holders"), "key")
+    kept = held.withColumn("place", F.row_number().over(most_frequent)).where(F.col("place") > F.floor(F.col("spare") / BANDS))
+    kept = store_table(kept.select("doc_id", "key"), "blocks")
+    # One edge from each holder of a block to the smallest holder is enough.
+    lowest = kept.groupBy("key").agg(F.min("doc_id").alias("low"))
+    return kept.join(lowest, "key").where(F.col("doc_id") != F.col("low")).select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct()
+
+
 def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links lead to) of every row; needs doc_id and text.
 
@@ -175,11 +199,8 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, le
     firsts = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*a_set).agg(F.min("doc_id").alias("first_id"))
     firsts = store_table(firsts, "sets")
     one_each = found.join(firsts.select(*[F.col(c).alias(f"first_{c}") for c in a_set], "first_id"), (F.col("doc_id") == F.col("first_id")) & (F.col("sum_a") == F.col("first_sum_a")), "left_semi")
-    blocks = one_each.select("doc_id", F.explode("keys").alias("key"))
-    # One edge from each member of a group of equal blocks to its smallest member holds the group together.
-    lowest = blocks.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(F.col("low") < F.col("high"))
-    near = blocks.join(lowest.hint("shuffle_hash"), "key").where(F.col("doc_id") != F.col("low")).select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
-    clusters = connected_components(near.distinct())
+    near = block_edges(one_each.select("doc_id", F.inline("blocks")))
+    clusters = connected_components(near)
     members = clusters.join(firsts.groupBy(F.col("first_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node")
     parts = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("parts"))
     members = members.join(parts, "component").select(F.col("node").alias("member_id"), "component", "parts")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitkit.llm import shingle_join
 from orbitkit.llm.components import connected_components
@@ -70,14 +72,33 @@ def test_clusters_compared_in_parts(spark, rows, monkeypatch):
 
 
 def test_blocks_keep_every_link(rows):
-    """Without the comparison: linked sets share a block key."""
+    """Without the comparison: linked sets share a block that neither leaves out."""
     sets = [shingle_join.shingles((t or "").encode()) for _, t in rows]
-    keys = [set(shingle_join.block_keys(s).tolist()) if len(s) else set() for s in sets]
+    blocks = [list(zip(*(x.tolist() for x in shingle_join.block_keys(s)))) if len(s) else [] for s in sets]
+    holders = Counter(key for own in blocks for key, _ in own)
+    kept = []
+    for own in blocks:
+        kept.append(set())
+        for spare in {spare for _, spare in own}:
+            ranked = sorted((-holders[key], key) for key, other in own if other == spare)
+            kept[-1] |= {key for _, key in ranked[spare // shingle_join.BANDS :]}
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             common = len(set(a.tolist()) & set(b.tolist()))
             if common and len(a) + len(b) != 2 * common and 100 * common >= 85 * (len(a) + len(b) - common):
-                assert keys[i] & keys[j]
+                assert kept[i] & kept[j]
+
+
+@pytest.mark.parametrize("own_words", [100, 400])
+def test_a_quoted_passage_makes_no_clusters(spark, own_words):
+    """1,500 texts that share 100 words but aren't similar are hardly ever compared."""
+    rng = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = [(i, passage + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(own_words))) for i in range(1500)]
+    found = shingle_join.profiles(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85)
+    edges = shingle_join.block_edges(found.select("doc_id", F.inline("blocks")))
+    sizes = Counter(r.component for r in connected_components(edges).collect())
+    assert sum(n * n for n in sizes.values()) < 1500, sizes.most_common(5)
 
 
 def test_repeated_rows_missing_ids_and_empty_table(spark):
