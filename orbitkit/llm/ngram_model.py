@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitkit.llm.shared import in_fold, mixed, read_documents, text_bytes, word_hashes
-from orbitkit.session import shared_dir, ship_package, store_table
+from orbitkit.session import shared_dir, ship_package, shuffles_freed, store_table
 
 #: Stand for the end of a text, which is a token, and for what precedes its first word.
 END, START = np.uint64(1), np.uint64(2)
@@ -263,21 +262,6 @@ class NgramModel:
         return [whole[a:b] for a, b in zip([3, *ends], ends)], whole[ends[2] :].view(np.int64)
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each query as soon as it ends.
-
-    The triples' shuffle is several times as large as the text, and nothing reads it once their files are written.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def train_ngram_model(texts: DataFrame) -> NgramModel:
     """Count all words, pairs and triples of the column ``text``; null and empty texts consist of the end token."""
     spark = texts.sparkSession
@@ -289,6 +273,7 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_files = 1 + n_bytes // FILE_BYTES
     blanks = spark.range(n_files).select(F.lit("blank"), F.col("id").cast("int"), *[F.lit(None)] * 5)  # every file exists, even without rows
+    # The triples' shuffle is several times as large as the text, and nothing reads it once their files are written.
     with shuffles_freed(spark):
         rows = count_ngrams(texts, n_files)
         for write in (write_triples(folder, n_files), write_pairs(folder, n_files), write_seconds(folder)):

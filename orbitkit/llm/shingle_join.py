@@ -4,7 +4,7 @@ Two texts are linked if their sets of word shingles share at least so many of
 every 100 shingles of their union: 85 with four words, unless a caller asks for
 other values.  All links count, so classes of linked documents are exact.
 
-- Equal sets are joined by a fingerprint first; one document stands for them.
+- Equal sets share a fingerprint, and one document stands for them.
 - A set of n shingles is hashed into a sketch of parity blocks: each shingle
   flips bits in one block only, so the number of blocks in which two sketches
   differ is at most the number of shingles in one set but not in both.  Linked
@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 
 from orbitkit.llm.components import connected_components
 from orbitkit.llm.shared import mixed, read_documents, text_bytes, word_hashes
-from orbitkit.session import ship_package, store_table
+from orbitkit.session import ship_package, shuffles_freed, store_table
 
 SHINGLE_WORDS = 4
 #: Shingles in common for every 100 in the union of two linked sets.
 LEAST_PERCENT = 85
+#: Columns that tell sets of shingles apart.
+SET = ["n_shingles", "sum_a", "sum_b"]
 #: Each size band ends at this multiple of its start.
 BAND_RATIO = 1.6
 #: More than there are size bands.
@@ -104,17 +106,24 @@ def block_keys(found: np.ndarray, least_percent: int = LEAST_PERCENT) -> tuple[n
 
 
 def profiles(documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its blocks (see :func:`block_keys`)."""
+    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its blocks (see :func:`block_keys`).
+
+    Of rows with equal sets that are read together, only the first has blocks.
+    """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, first, second, keys, spare = [], [], [], [], []
+            seen = set()
             for text in text_bytes(batch["text"]):
                 found = shingles(text, shingle_words)
                 n.append(len(found))
                 first.append(int(found.sum().view(np.int64)) if len(found) else 0)
                 second.append(int(mixed(found).sum().view(np.int64)) if len(found) else 0)
-                own_keys, own_spare = block_keys(found, least_percent) if len(found) else (np.empty(0, np.uint64), np.empty(0, np.int64))
+                fingerprint = n[-1], first[-1], second[-1]
+                is_new = len(found) > 0 and fingerprint not in seen
+                seen.add(fingerprint)
+                own_keys, own_spare = block_keys(found, least_percent) if is_new else (np.empty(0, np.uint64), np.empty(0, np.int64))
                 keys.append(own_keys)
                 spare.append(own_spare)
             ends = np.cumsum([0] + [len(k) for k in keys])
@@ -170,20 +179,26 @@ def compare_cluster(shingle_words: int, least_percent: int) -> Callable[[pa.Tabl
     return compare
 
 
-def block_edges(blocks: DataFrame) -> DataFrame:
-    """Edges (a, b) that hold sets together which share a block that none of them leaves out; needs doc_id, key and spare.
+def shared_blocks(blocks: DataFrame, set_id: str) -> DataFrame:
+    """(set_id, key) of the blocks that several sets hold, without those that a set leaves out.  Rows may repeat.
 
-    Only blocks that several sets hold are ranked.  A set that holds no more of
-    them than it may leave out is linked with nothing.
+    Blocks are dealt out by key once, and only shared ones go on from there to
+    be ranked.  A set that holds no more of them than it may leave out is
+    linked with nothing.
     """
-    shared = blocks.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    held = blocks.join(shared.hint("shuffle_hash"), "key")
-    most_frequent = Window.partitionBy("doc_id", "spare").orderBy(F.desc("holders"), "key")
+    by_key = blocks.select(F.col(set_id).alias("set_id"), "key", "spare").repartition("key").dropDuplicates(["key", "set_id", "spare"])
+    held = by_key.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1")
+    most_frequent = Window.partitionBy("set_id", "spare").orderBy(F.desc("holders"), "key")
     kept = held.withColumn("place", F.row_number().over(most_frequent)).where(F.col("place") > F.floor(F.col("spare") / BANDS))
-    kept = store_table(kept.select("doc_id", "key"), "blocks")
+    return kept.select("set_id", "key")
+
+
+def block_edges(blocks: DataFrame, set_id: str = "doc_id") -> DataFrame:
+    """Edges (a, b) that hold sets together which share a block that none of them leaves out; needs a set id, key and spare."""
+    kept = store_table(shared_blocks(blocks, set_id), "blocks")
     # One edge from each holder of a block to the smallest holder is enough.
-    lowest = kept.groupBy("key").agg(F.min("doc_id").alias("low"))
-    return kept.join(lowest, "key").where(F.col("doc_id") != F.col("low")).select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct()
+    lowest = kept.groupBy("key").agg(F.min("set_id").alias("low"))
+    return kept.join(lowest, "key").where(F.col("set_id") != F.col("low")).select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -194,14 +209,21 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, le
     count as one document with the links of all its texts.  A row without
     an id keeps a null component.
     """
+    with shuffles_freed(documents.sparkSession):
+        found, classes = set_classes(documents, shingle_words, least_percent)
+    own = found.select("doc_id", *SET)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
+    return own.join(classes, SET, "left").select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def set_classes(documents: DataFrame, shingle_words: int, least_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Stored profiles of all documents, and the class_id of every set of shingles."""
     found = store_table(profiles(documents, shingle_words, least_percent), "profiles")
-    a_set = ["n_shingles", "sum_a", "sum_b"]
-    firsts = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*a_set).agg(F.min("doc_id").alias("first_id"))
+    firsts = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*SET).agg(F.min("doc_id").alias("first_id"))
     firsts = store_table(firsts, "sets")
-    one_each = found.join(firsts.select(*[F.col(c).alias(f"first_{c}") for c in a_set], "first_id"), (F.col("doc_id") == F.col("first_id")) & (F.col("sum_a") == F.col("first_sum_a")), "left_semi")
-    near = block_edges(one_each.select("doc_id", F.inline("blocks")))
-    clusters = connected_components(near)
-    members = clusters.join(firsts.groupBy(F.col("first_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node")
+    # Sets go by half of their fingerprint here, so that blocks needn't be joined with the documents that stand for them.
+    clusters = connected_components(block_edges(found.select("sum_a", F.inline("blocks")), "sum_a"))
+    members = clusters.join(firsts, F.col("node") == F.col("sum_a")).groupBy("component", F.col("first_id").alias("node")).agg(F.max("n_shingles").alias("n"))
     parts = members.groupBy("component").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("parts"))
     members = members.join(parts, "component").select(F.col("node").alias("member_id"), "component", "parts")
     part = F.pmod(F.xxhash64("member_id"), F.col("parts")).cast("int")
@@ -209,10 +231,7 @@ def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, le
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, F.col("doc_id") == F.col("member_id"))
     pairs = texts.groupBy("component", F.least("part", "other"), F.greatest("part", "other"))
     links = connected_components(pairs.applyInArrow(compare_cluster(shingle_words, least_percent), "a long, b long"))
-    classes = firsts.join(links, F.col("first_id") == F.col("node"), "left").select(*a_set, F.coalesce("component", "first_id").alias("class_id"))
-    own = found.select("doc_id", *a_set)
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
-    return own.join(classes, a_set, "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return found, firsts.join(links, F.col("first_id") == F.col("node"), "left").select(*SET, F.coalesce("component", "first_id").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

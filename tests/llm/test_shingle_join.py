@@ -112,3 +112,16 @@ def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
+
+
+def test_blocks_are_shuffled_once(spark, rows):
+    """Blocks take more room than texts; documents that stand for a set must not be joined with them."""
+    found = shingle_join.profiles(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = shingle_join.shared_blocks(found.select("sum_a", F.inline("blocks")), "sum_a")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # One exchange deals out all blocks, the other those that several sets share.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
