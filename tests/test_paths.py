@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from orbitkit.operators import frames, propagation
 from orbitkit.operators.encounters import encounters
 from orbitkit.operators.passes import station_frame, station_passes
-from orbitkit.operators.segments import SEGMENT_SCHEMA, fit_segments, positions_at
+from orbitkit.operators.segments import SEGMENT_SCHEMA, Orbits, fit_segments, fitted_in_groups, positions_at
 from orbitkit.session import store_table
 
 START = propagation.utc("2024-01-01T00:00:00Z")
@@ -142,3 +143,18 @@ def test_station_frame():
     place, up = station_frame(90.0, 0.0, 1.0)
     assert math.isclose(place[2], frames.WGS84_B + 1) and math.isclose(up[2], 1)
     assert station_frame(0.0, 90.0, 0.0)[0][1] == pytest.approx(frames.WGS84_A)
+
+
+def test_memory_of_fitting_does_not_grow_with_the_batch():
+    def peak(count: int) -> int:
+        angles = np.linspace(1, 359, count)
+        start_us = 1_704_067_200_000_000
+        orbits = Orbits([np.full(count, float(start_us)), np.full(count, 1e-5), np.full(count, 1e-3), angles, angles / 4, angles, np.linspace(11, 15, count), angles], start_us)
+        tracemalloc.start()
+        fitted = sum(len(who) for who, *_ in fitted_in_groups(orbits, count, 3_600_000_000))
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert fitted >= 64 * count
+        return found
+
+    assert peak(512) < 1.5 * peak(64)
