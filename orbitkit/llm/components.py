@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are stored after each round, which keeps plans short and lets a lost
     executor's work be read again.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(ways)).distinct()
     both = store_table(both, "edges")
     labels = store_table(both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("component")), "labels")
     while True:

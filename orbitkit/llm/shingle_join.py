@@ -194,11 +194,18 @@ def shared_blocks(blocks: DataFrame, set_id: str) -> DataFrame:
 
 
 def block_edges(blocks: DataFrame, set_id: str = "doc_id") -> DataFrame:
-    """Edges (a, b) that hold sets together which share a block that none of them leaves out; needs a set id, key and spare."""
+    """Edges (a, b) that hold sets together which share a block that none of them leaves out; needs a set id, key and spare.
+
+    The smallest holder of a block stands for it.  A set is tied to the least
+    of those that stand for its blocks, and so are the others of them.  Near
+    copies mostly share these, so a large group of them gives about one edge
+    for each set, not one for each of its blocks.
+    """
     kept = store_table(shared_blocks(blocks, set_id), "blocks")
-    # One edge from each holder of a block to the smallest holder is enough.
-    lowest = kept.groupBy("key").agg(F.min("set_id").alias("low"))
-    return kept.join(lowest, "key").where(F.col("set_id") != F.col("low")).select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
+    standing = kept.select("set_id", F.min("set_id").over(Window.partitionBy("key")).alias("low"))
+    tied = standing.groupBy("set_id").agg(F.min("low").alias("b"), F.collect_set("low").alias("lows"))
+    edges = tied.select(F.explode(F.array_union("lows", F.array("set_id"))).alias("a"), "b")
+    return edges.where(F.col("a") != F.col("b")).distinct()
 
 
 def similar_classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:

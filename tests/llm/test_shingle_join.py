@@ -101,6 +101,17 @@ def test_a_quoted_passage_makes_no_clusters(spark, own_words):
     assert sum(n * n for n in sizes.values()) < 1500, sizes.most_common(5)
 
 
+def test_near_copies_give_one_edge_each(spark):
+    """Edges of a group of near copies grow with its texts, not with texts times blocks."""
+    rng = random.Random(8)
+    words = [f"p{i}" for i in range(400)]
+    texts = [(i, " ".join(f"w{rng.randrange(10**6)}" if rng.random() < 0.02 else w for w in words)) for i in range(600)]
+    found = shingle_join.profiles(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85)
+    edges = shingle_join.block_edges(found.select("doc_id", F.inline("blocks")))
+    assert len({r.component for r in connected_components(edges).collect()}) == 1
+    assert edges.count() < 1.2 * len(texts)
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(3, "a b c d e"), (3, "a b c d e"), (None, "a b c d e"), (1, "a b c d e")], "doc_id long, text string")
     found = sorted(shingle_join.similar_classes(docs).collect(), key=repr)
