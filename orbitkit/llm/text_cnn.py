@@ -55,23 +55,39 @@ class TextCnn:
         """Largest response of each filter per row of a (texts, tokens) array."""
         return np.concatenate([largest(r) for r in self.responses(tables, ids)], axis=-1)
 
-    def gradients(self, ids: np.ndarray, target: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """Mean cross-entropy of a (texts, tokens) batch and its gradient for every parameter."""
-        responses = self.responses(self.tables(), ids)
-        places = [r.argmax(axis=1) for r in responses]
-        pooled = np.concatenate([np.take_along_axis(r, p[:, None], 1)[:, 0] for r, p in zip(responses, places, strict=True)], axis=1)
+    def strongest(self, ids: np.ndarray, block: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+        """Like :func:`pooled`, with the place of each largest response; long texts are read in blocks of tokens."""
+        tables, overlap = self.tables(), max(self.widths) - 1
+        best, place = None, None
+        for start in range(0, max(1, ids.shape[1] - overlap), block):
+            responses = self.responses(tables, ids[:, start : start + block + overlap])
+            places = [r.argmax(axis=1) for r in responses]
+            found = np.concatenate([np.take_along_axis(r, p[:, None], 1)[:, 0] for r, p in zip(responses, places, strict=True)], axis=1)
+            at = np.concatenate(places, axis=1) + start
+            best, place = (found, at) if best is None else (np.maximum(best, found), np.where(found > best, at, place))
+        return best, place
+
+    def gradients(self, ids: np.ndarray, target: np.ndarray, importance: np.ndarray | None = None) -> tuple[float, list[np.ndarray]]:
+        """Mean cross-entropy of a (texts, tokens) batch and its gradient for every parameter.
+
+        ``importance`` gives the weight of a text of each class, 1 by default.
+        """
+        pooled, places = self.strongest(ids)
         active = np.maximum(pooled, 0)
         chance = softmax(active @ self.output + self.offset)
         n = len(ids)
         loss = float(-np.log(chance[np.arange(n), target] + 1e-9).mean())
         chance[np.arange(n), target] -= 1
         chance /= n
+        if importance is not None:
+            chance *= importance[target][:, None]
         d_pooled = (chance @ self.output.T) * (pooled > 0)
         d_embedding = np.zeros_like(self.embedding)
         d_kernels, d_biases = [], []
         text = np.arange(n)[:, None]
-        for i, (kernel, place) in enumerate(zip(self.kernels, places, strict=True)):
-            d = d_pooled[:, i * self.filters : (i + 1) * self.filters]
+        for i, kernel in enumerate(self.kernels):
+            own = slice(i * self.filters, (i + 1) * self.filters)
+            d, place = d_pooled[:, own], places[:, own]
             d_kernel = np.zeros_like(kernel)
             for j in range(len(kernel)):
                 token = ids[text, place + j]
@@ -81,7 +97,7 @@ class TextCnn:
             d_biases.append(d.sum(axis=0))
         return loss, [d_embedding, *d_kernels, *d_biases, active.T @ chance, chance.sum(axis=0)]
 
-    def fit(self, batches, rate: float, one_sided: bool = False) -> None:
+    def fit(self, batches, rate: float, one_sided: bool = False, importance: np.ndarray | None = None) -> None:
         """Adam steps over an iterable of (ids, target) batches.
 
         With ``one_sided`` filters can only speak for the last class: one
@@ -91,7 +107,7 @@ class TextCnn:
         first = [np.zeros_like(p) for p in parameters]
         second = [np.zeros_like(p) for p in parameters]
         for step, (ids, target) in enumerate(batches, 1):
-            _, gradients = self.gradients(ids, target)
+            _, gradients = self.gradients(ids, target, importance)
             for p, m, v, g in zip(parameters, first, second, gradients, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)

@@ -66,6 +66,25 @@ def test_toxicity(spark, rows):
     assert all(0 <= s <= 1 for s in found) and max(found[:3]) == 0 and found[8] >= 0.5 > found[7]
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    """Texts count whole: here the made-up insult stands only in texts of more than 20,000 characters, after their first half."""
+    rng = random.Random(5)
+    docs = [(i, made_up(rng, "aa", 3000) + (f" {INSULT['aa']} " if i % 2 else " ") + made_up(rng, "aa", 1500), "aa") for i in range(60)]
+    assert min(len(text) for _, text, _ in docs) > 20_000
+    labels = spark.createDataFrame([(i, i % 2) for i, _, _ in docs], "doc_id long, toxic int")
+    sample = toxicity.training_sample(spark.createDataFrame(docs, "doc_id long, text string, lang string"), labels)
+    model = toxicity.train_toxicity_model(sample)
+    found = spark.createDataFrame([(1, "ba ru " + INSULT["aa"]), (2, "ba ru mi")], "n long, text string").orderBy("n")
+    clean = found.select(toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()
+    assert clean[0].s >= 0.5 > clean[1].s
+
+
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("ba be ko").alias("text"), F.lit("aa").alias("lang"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    assert len(toxicity.training_sample(docs, labels).collect()) == 9000
+
+
 def test_toxicity_without_labels(spark, rows):
     docs = spark.createDataFrame([r[:3] for r in rows[:5]], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
