@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Rows of the embedding table that are multiplied at once.
+ROWS_AT_ONCE = 1024
+
 
 class TextCnn:
     """Embedding table of ``rows`` x ``dim``, ``filters`` per width, ``classes`` outputs."""
@@ -33,7 +36,10 @@ class TextCnn:
 
     def tables(self) -> list[np.ndarray]:
         """Per width, the responses of every table row at every filter position: (k, rows, filters)."""
-        return [np.einsum("rd,kdf->krf", self.embedding, kernel, optimize=True) for kernel in self.kernels]
+        # Large products would start threads on every core, in each of the tasks that run side by side.
+        parts = [self.embedding[i : i + ROWS_AT_ONCE] for i in range(0, len(self.embedding), ROWS_AT_ONCE)]
+        found = [[np.einsum("rd,kdf->krf", part, kernel, optimize=True) for part in parts] for kernel in self.kernels]
+        return [f[0] if len(f) == 1 else np.concatenate(f, axis=1) for f in found]
 
     def responses(self, tables: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
         """Filter responses at every position of ``ids``, whose last axis holds the tokens."""
