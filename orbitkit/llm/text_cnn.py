@@ -39,7 +39,8 @@ class TextCnn:
         # Large products would start threads on every core, in each of the tasks that run side by side.
         parts = [self.embedding[i : i + ROWS_AT_ONCE] for i in range(0, len(self.embedding), ROWS_AT_ONCE)]
         found = [[np.einsum("rd,kdf->krf", part, kernel, optimize=True) for part in parts] for kernel in self.kernels]
-        return [f[0] if len(f) == 1 else np.concatenate(f, axis=1) for f in found]
+        # Lookups in a table whose rows aren't contiguous would copy all of it each time.
+        return [np.ascontiguousarray(np.concatenate(f, axis=1)) for f in found]
 
     def responses(self, tables: list[np.ndarray], ids: np.ndarray) -> list[np.ndarray]:
         """Filter responses at every position of ``ids``, whose last axis holds the tokens."""

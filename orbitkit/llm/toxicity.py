@@ -38,6 +38,8 @@ LEAST_TEXTS = 2
 MOST_WORDS = 20_000
 #: Texts of each label that a language needs for a threshold of its own.
 LEAST_CALIBRATION_TEXTS = 8
+#: Labels that are sent to every task, at most, so that texts stay where they are; with more, texts and labels are shuffled.
+MOST_SENT_LABELS = 2_000_000
 #: Tokens scored together.
 BLOCK = 1 << 15
 WIDTHS = (1, 2, 3)
@@ -100,6 +102,21 @@ def hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], batch["lang"], lists(words, pa.int64())], ["key", "toxic", "lang", "words"])
 
 
+def coded_texts(words: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that replaces the hashes of each text by embedding rows, a quarter of their size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [embedding_rows(words, np.asarray(w.values).view(np.uint64)).astype(np.int16) for w in batch["words"]]
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], lists(ids, pa.int16())], ["key", "toxic", "ids"])
+
+    return run
+
+
+def rows_of(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.asarray(ids.values).astype(np.int64) for ids in column]
+
+
 def training_batches(ids: list[np.ndarray]) -> list[list[int]]:
     """Texts of similar length together, at most 64 and about ``BLOCK`` tokens."""
     batches, batch = [], []
@@ -111,7 +128,7 @@ def training_batches(ids: list[np.ndarray]) -> list[list[int]]:
     return [*batches, batch]
 
 
-def trained_part(words: np.ndarray, net: TextCnn, importance: np.ndarray, seed: int, passes: int) -> Callable[[pa.Table], pa.Table]:
+def trained_part(net: TextCnn, importance: np.ndarray, seed: int, passes: int) -> Callable[[pa.Table], pa.Table]:
     """A function that trains the net on the texts of one task and returns its values with their weights.
 
     An embedding weighs as much as the number of texts here that hold its word, all else as much as the number of texts.
@@ -119,7 +136,7 @@ def trained_part(words: np.ndarray, net: TextCnn, importance: np.ndarray, seed:
 
     def train(texts: pa.Table) -> pa.Table:
         texts = texts.sort_by("key")
-        ids = [embedding_rows(words, np.asarray(w.values).view(np.uint64)) for w in texts["words"]]
+        ids = rows_of(texts["ids"])
         toxic = texts["toxic"].to_numpy()
         part = texts["part"][0].as_py()
         batches = training_batches(ids)
@@ -129,13 +146,13 @@ def trained_part(words: np.ndarray, net: TextCnn, importance: np.ndarray, seed:
             for _ in range(max(passes, -(-LEAST_STEPS // (ROUNDS * len(batches))))):
                 for k in rng.permutation(len(batches)):
                     chosen = batches[k]
-                    padded = np.full((len(chosen), max(len(ids[i]) for i in chosen)), len(words) + 1)
+                    padded = np.full((len(chosen), max(len(ids[i]) for i in chosen)), len(net.embedding) - 1)
                     for row, i in enumerate(chosen):
                         padded[row, : len(ids[i])] = ids[i]
                     yield padded, toxic[chosen]
 
         net.fit(steps(), RATE, one_sided=True, importance=importance)
-        holding = np.bincount(np.concatenate([np.unique(row) for row in ids]), minlength=len(words) + 2)
+        holding = np.bincount(np.concatenate([np.unique(row) for row in ids]), minlength=len(net.embedding))
         weights = [np.broadcast_to(holding[:, None], net.embedding.shape), *[np.full(p.shape, len(ids)) for p in net.parameters()[1:]]]
         weights = np.concatenate([w.ravel() for w in weights]).astype(np.float64)
         values = np.concatenate([p.ravel() for p in net.parameters()]) * weights
@@ -151,10 +168,10 @@ def added_up(parts: pa.Table) -> pa.Table:
     return pa.table({"part": parts["part"][:1], **total})
 
 
-def train_round(texts: DataFrame, words: np.ndarray, net: TextCnn, importance: np.ndarray, seed: int, passes: int) -> None:
+def train_round(texts: DataFrame, net: TextCnn, importance: np.ndarray, seed: int, passes: int) -> None:
     """Train ``net`` on all texts: each task from the same start, then the weighted mean."""
     kind = "part long, weights binary, sums binary"
-    trained = texts.groupBy("part").applyInArrow(trained_part(words, net, importance, seed, passes), kind)
+    trained = texts.groupBy("part").applyInArrow(trained_part(net, importance, seed, passes), kind)
     # Tasks are added up in 16 groups first, so the number of nets that come here doesn't grow with the texts.
     sums = trained.groupBy(F.col("part") % 16).applyInArrow(added_up, kind).toArrow()
     total = added_up(sums)
@@ -172,12 +189,12 @@ def calibrate(model: ToxicityModel, texts: DataFrame) -> None:
     def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = model.net.tables()
         for batch in batches:
-            ids = [embedding_rows(model.words, np.asarray(w.values).view(np.uint64)) for w in batch["words"]]
+            ids = rows_of(batch["ids"])
             found = [round(1000 * max(-50.0, min(50.0, margin(model, tables, row)))) for row in ids]
             spoken = [language_of(model, row) for row in ids]
             yield pa.RecordBatch.from_arrays([pa.array(spoken, pa.int32()), pa.array(found, pa.int32()), batch["toxic"]], ["spoken", "margin", "toxic"])
 
-    counted = texts.select("toxic", "words").mapInArrow(margins, "spoken int, margin int, toxic int").groupBy("spoken", "margin")
+    counted = texts.select("toxic", "ids").mapInArrow(margins, "spoken int, margin int, toxic int").groupBy("spoken", "margin")
     found = counted.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("spoken", "margin").toPandas()
     everything = found.groupby("margin", as_index=False)[["toxic", "clean"]].sum()
 
@@ -219,12 +236,13 @@ def train_toxicity_model(sample: DataFrame, seed: int = 0, passes: int = 2) -> T
 
         parts = math.ceil(sum(r["words"] for r in sizes) / TASK_WORDS) or 1
         is_held = F.pmod("key", F.lit(4)) == 0
-        fitted = texts.where(~is_held).select("key", "toxic", "words", F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part"))
+        coded = store_table(texts.select("key", "toxic", "words").mapInArrow(coded_texts(words), "key long, toxic int, ids array<short>"), "coded")
+        fitted = coded.where(~is_held).select("key", "toxic", "ids", F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part"))
         if not fitted.isEmpty():
             for number in range(ROUNDS):
-                train_round(fitted, words, net, of_label.sum() / (2 * of_label), seed + number, passes)
+                train_round(fitted, net, of_label.sum() / (2 * of_label), seed + number, passes)
         model = ToxicityModel(words, net, votes, np.zeros(len(languages)))
-        calibrate(model, texts.where(is_held))
+        calibrate(model, coded.where(is_held))
     return model
 
 
@@ -253,6 +271,8 @@ def common_words(texts: DataFrame, of_label: np.ndarray, languages: list[str]) -
 def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Every labelled text, whole, with ``toxic``, ``lang`` and a key that tells rows apart."""
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    if labels.count() <= MOST_SENT_LABELS:
+        labels = F.broadcast(labels)
     texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     return texts.join(labels, "doc_id").select(F.xxhash64("doc_id", "text").alias("key"), "toxic", "lang", "text")
 

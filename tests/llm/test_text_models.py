@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitkit.llm import language_id, toxicity
+from orbitkit.llm.text_cnn import TextCnn
 
 #: Made-up languages and a made-up insult for each, so that tests depend on no real wording.
 SYLLABLES = {"aa": "ba be ko ru mi ta".split(), "bb": "schö ung keit lich pf tz".split(), "cc": "ção nho lha ê ux que".split()}
@@ -90,3 +91,20 @@ def test_toxicity_without_labels(spark, rows):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.train_toxicity_model(toxicity.training_sample(docs, labels))
     assert {r.s for r in docs.select(toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()} == {0.0}
+
+
+def test_few_labels_leave_texts_where_they_are(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("en").alias("lang"))
+    labels = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = toxicity.training_sample(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_lookup_tables_are_contiguous():
+    assert all(table.flags.c_contiguous for table in TextCnn(3000, 8, (1, 2, 3), 8, 2).tables())
