@@ -114,3 +114,15 @@ def test_jobs(spark, deliveries):
     for s in states:
         assert abs(s.lat_rad) < math.radians(52) and 380 < s.alt_km < 460 and s.speed_km_s == pytest.approx(7.66, abs=0.03)
         assert s.report.split("\n")[1:] == [f"Name : {s.name}", *[f"{k} : {v}" for k, v in (("Lon", s.lon_rad), ("Lat", s.lat_rad), ("Alt", s.alt_km), ("Velocity", s.speed_km_s))]]
+
+
+def test_lines_of_all_pairs_are_stored_once(spark, deliveries, monkeypatch):
+    """Rows for all pairs are very many: their lines are written compressed, and only the ephemeris is stored besides."""
+    stored, out = [], f"{deliveries}/matrix"
+    store = jobs.store_table
+    monkeypatch.setattr(jobs, "store_table", lambda df, purpose: stored.append(purpose) or store(df, purpose))
+    catalog = jobs.file_catalog(spark.read.parquet(f"{deliveries}/catalog_files.parquet"))
+    report = jobs.distance_matrix_run(spark, catalog, dt.datetime(2024, 1, 1), 900, 1, out)
+    lines = spark.read.text(out)
+    assert sorted(r.value for r in lines.collect()) == sorted(r.line for r in report.collect()) and lines.count() == 36
+    assert stored == ["ephemeris"] and all(name.endswith(".txt.gz") for name in lines.inputFiles())
