@@ -158,3 +158,20 @@ def test_memory_of_fitting_does_not_grow_with_the_batch():
         return found
 
     assert peak(512) < 1.5 * peak(64)
+
+
+def test_memory_of_fitting_does_not_grow_where_paths_fail():
+    """Where the model fails, it is asked for many more positions; they must not be held together."""
+
+    def peak(least_motion: float) -> int:
+        angles = np.linspace(1, 359, 64)
+        start_us = 1_704_067_200_000_000
+        motion = np.linspace(least_motion, least_motion + 0.9, 64)
+        orbits = Orbits([np.full(64, float(start_us)), np.full(64, 1e-3), np.full(64, 1e-3), angles, angles / 4, angles, motion, angles], start_us)
+        tracemalloc.start()
+        assert any(len(who) for who, *_ in fitted_in_groups(orbits, 64, 86_400_000_000))
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+
+    assert peak(16.3) < 2 * peak(14.0)
